@@ -419,3 +419,12 @@ WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents
 SELECT needle, CAST(count(*) FILTER (WHERE contains(line, needle)) AS BIGINT) AS n_lines,
   CAST(count(*) AS BIGINT) AS total_lines
 FROM lines, (VALUES ('a'), ('b')) n(needle) GROUP BY needle"""
+
+STREAMING_DEGREES = _with(EDGES, DEGREES) + """
+SELECT direction, user_id, degree FROM deg"""
+
+# A stream's final result over the whole table equals the batch job's.
+STREAMING_CLEAN_REVIEWS = LOAD_REVIEWS
+STREAMING_REVIEWS_PER_YEAR = REVIEWS_PER_YEAR
+STREAMING_BUSINESS_SENTIMENT = BUSINESS_SENTIMENT_SCORES
+STREAMING_TOP_BUSINESSES_BY_SENTIMENT = TOP_BUSINESSES_BY_SENTIMENT
