@@ -18,6 +18,10 @@ INLINE_MAX_WORDS = 100_000
 
 ROW_ID = "_row"
 
+# Largest k kept in per-task priority queues by top_k; a larger k (a report
+# that is really a sorted listing) takes a sort-based plan instead.
+TOP_K_IN_MEMORY = 100_000
+
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows. Reads at most bound + 1 rows."""
@@ -52,6 +56,9 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     """
     if k <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
+    if k > TOP_K_IN_MEMORY:
+        ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+        return ranked.filter(F.col(rank_col) <= k)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
