@@ -26,15 +26,20 @@ TOKEN_PATTERN = r"\S+"
 _UNICODE_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-def decode_base64_body(body: Column) -> Column:
-    """Decode a base64 review body to text.
+def clean_base64(body: Column) -> Column:
+    """The body with every character outside the base64 alphabet removed."""
+    return F.regexp_replace(body, r"[^A-Za-z0-9+/=]+", "")
+
+
+def decode_clean_base64(body: Column, cleaned: Column) -> Column:
+    """Decode a review body from its :func:`clean_base64` form.
 
-    Every character outside the base64 alphabet (quote marks, line breaks) is
-    removed first. A NULL or empty body gives the empty string. The rest must
-    be padded base64 (a length that is a multiple of 4, ``=`` only as one or
-    two final characters) whose bytes are valid UTF-8; otherwise NULL.
+    A NULL or empty body gives the empty string. The cleaned form must be
+    padded base64 (a length that is a multiple of 4, ``=`` only as one or two
+    final characters) whose bytes are valid UTF-8; otherwise NULL. ``cleaned``
+    is referenced several times, so callers project it into its own column
+    first and the regular expression runs once per row.
     """
-    cleaned = F.regexp_replace(body, r"[^A-Za-z0-9+/=]+", "")
     first_pad = F.instr(cleaned, "=")
     padding_ok = (first_pad == 0) | F.substring(cleaned, first_pad, 3).isin("=", "==")
     well_formed = (F.length(cleaned) % 4 == 0) & padding_ok
@@ -44,6 +49,12 @@ def decode_base64_body(body: Column) -> Column:
             .otherwise(F.lit(None).cast("string")))
 
 
+def decode_base64_body(body: Column) -> Column:
+    """Decode a base64 review body to text in one expression (see
+    :func:`decode_clean_base64`); prefer the two-step form on large tables."""
+    return decode_clean_base64(body, clean_base64(body))
+
+
 def lower_text(text: Column, ascii_only: bool = False) -> Column:
     """Lower-case by the Unicode default mapping, or fold only A-Z."""
     if ascii_only:

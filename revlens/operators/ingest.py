@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import decode_base64_body
+from revlens.functions.text import clean_base64, decode_clean_base64
 from revlens.functions.timefmt import parse_epoch_seconds
 from revlens.sources.raw import (
     BUSINESS_COLUMNS, FRIENDSHIP_COLUMNS, REVIEW_COLUMNS, drop_header_rows,
@@ -25,9 +25,14 @@ def load_reviews(raw: DataFrame) -> DataFrame:
     body); ``reviewed_at`` the parsed epoch-second date (NULL when unusable).
     """
     rows = drop_header_rows(raw, REVIEW_COLUMNS)
-    return rows.select(
+    # The cleaned body gets its own projection so its regular expression is
+    # evaluated once per row; Catalyst keeps the two projections apart because
+    # merging them would repeat that expression.
+    staged = rows.select("review_id", "user_id", "business_id", "review_text", "review_date",
+                         clean_base64(F.col("review_text")).alias("_b64"))
+    return staged.select(
         "review_id", "user_id", "business_id",
-        decode_base64_body(F.col("review_text")).alias("text"),
+        decode_clean_base64(F.col("review_text"), F.col("_b64")).alias("text"),
         parse_epoch_seconds(F.col("review_date")).alias("reviewed_at"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import decode_base64_body
+from revlens.functions.text import clean_base64, decode_clean_base64
 from revlens.functions.timefmt import parse_epoch_seconds
 from revlens.sources.raw import REVIEW_COLUMNS, is_header_row
 
@@ -25,9 +25,10 @@ BODY_COLUMNS = ("user_id", "business_id", "review_text", "review_date")
 
 
 def _cleaned(raw: DataFrame) -> DataFrame:
-    return raw.select(*REVIEW_COLUMNS,
-                      decode_base64_body(F.col("review_text")).alias("text"),
-                      parse_epoch_seconds(F.col("review_date")).alias("reviewed_at"))
+    staged = raw.select(*REVIEW_COLUMNS, clean_base64(F.col("review_text")).alias("_b64"))
+    return staged.select(*REVIEW_COLUMNS,
+                         decode_clean_base64(F.col("review_text"), F.col("_b64")).alias("text"),
+                         parse_epoch_seconds(F.col("review_date")).alias("reviewed_at"))
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:

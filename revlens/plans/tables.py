@@ -25,9 +25,19 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base_dir, name)
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan over all cores when its files give fewer splits than
+        the cluster has cores (a few large row groups). Large inputs already
+        have far more splits than cores and are left alone, so this never
+        adds a shuffle to a big scan."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     @cached_property
     def reviews(self) -> DataFrame:
-        return ingest.load_reviews(self.raw("reviews"))
+        return ingest.load_reviews(self.spread(self.raw("reviews")))
 
     @cached_property
     def businesses(self) -> DataFrame:
