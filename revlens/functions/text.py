@@ -27,8 +27,13 @@ _UNICODE_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u20
 
 
 def clean_base64(body: Column) -> Column:
-    """The body with every character outside the base64 alphabet removed."""
-    return F.regexp_replace(body, r"[^A-Za-z0-9+/=]+", "")
+    """The body with every character outside the base64 alphabet removed.
+
+    Most bodies are already clean; a match test is far cheaper than a
+    replacement, so only the others pay for ``regexp_replace``.
+    """
+    return (F.when(body.rlike(r"^[A-Za-z0-9+/=]*$"), body)
+            .otherwise(F.regexp_replace(body, r"[^A-Za-z0-9+/=]+", "")))
 
 
 def decode_clean_base64(body: Column, cleaned: Column) -> Column:
