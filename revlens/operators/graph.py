@@ -198,48 +198,69 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_rounds: int = 10_000) -> DataFrame:
+             relative_error: float = 1e-4, max_rounds: int = 100_000) -> DataFrame:
     """``user_id, rank``: PageRank of the directed graph of distinct non-loop
     edges, summing to 1, with the rank of vertices without out-edges spread
     evenly over all vertices.
 
-    Power iteration. Each round joins ranks to edges (weighted by 1/out-degree),
-    sums per target, and adds the teleport and dangling shares from one global
-    aggregate row. It stops when the largest change of any rank is below
-    ``tolerance`` times that rank.
+    Power iteration. Each round joins ranks to edges (weighted by
+    1/out-degree), sums per target, and adds the teleport share and the
+    dangling share. Iteration is a contraction by ``damping`` in L1, so when a
+    round changes the ranks by ``delta`` in L1 the distance to the fixed point
+    is at most ``delta * d / (1 - d)``, and every rank is at least
+    ``(1 - d) / N``; stopping once that bound is below ``relative_error``
+    times the smallest possible rank guarantees every rank is within
+    ``relative_error`` of its exact value, relative.
+
+    Edges are hash-partitioned by source and ranks by user with one partition
+    count, so joining them needs no shuffle and the per-target sums come back
+    partitioned like the ranks: each round shuffles only those sums. Ranks
+    are checkpointed every round; the round's change and the next dangling
+    mass come from one small aggregate over the checkpoint.
     """
     ensure_checkpoint_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Adaptive re-partitioning would undo the co-partitioning the rounds rely on.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _pagerank(spark, edges, damping, relative_error, max_rounds)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, relative_error: float,
+              max_rounds: int) -> DataFrame:
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     s, d = F.col("src_user_id"), F.col("dst_user_id")
     links = edges.filter(s != d).select(s.alias("src"), d.alias("dst")).distinct()
     out_deg = links.groupBy("src").agg(_rows().alias("outdeg"))
     weighted = _checkpointed(links.join(out_deg, "src")
-                             .select("src", "dst", (1.0 / F.col("outdeg")).alias("w")))
+                             .select("src", "dst", (1.0 / F.col("outdeg")).alias("w"))
+                             .repartition(parts, "src"))
     verts = vertices(edges).join(out_deg.withColumnRenamed("src", "user_id"), "user_id", "left") \
         .select("user_id", F.col("outdeg").isNull().alias("dangling"))
-    verts = _checkpointed(verts)
     n = verts.count()
     if n == 0:
         return verts.select("user_id", F.lit(None).cast("double").alias("rank"))
-    ranks = _checkpointed(verts.select("user_id", "dangling", F.lit(1.0 / n).alias("rank")))
+    threshold = relative_error * (1.0 - damping) ** 2 / (damping * n)
+    ranks = _checkpointed(verts.repartition(parts, "user_id")
+                          .select("user_id", "dangling", F.lit(1.0 / n).alias("rank")))
+    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))),
-                                             F.lit(0.0)).alias("dm"))
         flow = (weighted.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
+        base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (ranks.join(flow.withColumnRenamed("dst", "user_id"), "user_id", "left")
-               .crossJoin(F.broadcast(dangling_mass))
                .select("user_id", "dangling", F.col("rank").alias("old"),
-                       ((1.0 - damping) / n
-                        + damping * (F.coalesce("inflow", F.lit(0.0)) + F.col("dm") / n))
-                       .alias("rank")))
+                       (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         new = _checkpointed(new)
-        worst = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        change, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
         ranks = new.drop("old")
-        if worst is not None and worst < tolerance:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    return ranks.select("user_id", "rank")
+        if change <= threshold:
+            return ranks.select("user_id", "rank")
+    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
 
 
 def friend_co_reviews(reviews: DataFrame, edges: DataFrame) -> DataFrame:

@@ -70,8 +70,12 @@ def review_quality_report(raw: DataFrame, raw_businesses: DataFrame,
     n_ids = ids.agg(_rows().alias("n_repeated_ids"))
     listed = (raw_businesses.filter(~is_header_row(business_header_columns))
               .select("business_id").distinct())
-    unlisted = (rows.select("business_id").join(listed, "business_id", "left_anti")
-                .agg(_rows().alias("n_unlisted_business")))
+    # Rows are counted per business before the anti-join, so the join moves
+    # one row per business and a business with a large share of the reviews
+    # does not make one oversized join partition.
+    per_business = rows.groupBy("business_id").agg(_rows().alias("c"))
+    unlisted = (per_business.join(listed, "business_id", "left_anti")
+                .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_unlisted_business")))
     return counts.crossJoin(repeats).crossJoin(n_ids).crossJoin(unlisted)
 
 
