@@ -37,6 +37,18 @@ def load_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
+def decode_reviews(reviews: DataFrame) -> DataFrame:
+    """Add ``text``, the decoded ``review_text`` (see :func:`load_reviews`)."""
+    staged = reviews.withColumn("_b64", clean_base64(F.col("review_text")))
+    return staged.withColumn("text", decode_clean_base64(F.col("review_text"), F.col("_b64"))) \
+        .drop("_b64")
+
+
+def with_review_time(reviews: DataFrame) -> DataFrame:
+    """Add ``reviewed_at``, the parsed ``review_date`` (see :func:`load_reviews`)."""
+    return reviews.withColumn("reviewed_at", parse_epoch_seconds(F.col("review_date")))
+
+
 def parse_stars(raw: F.Column) -> F.Column:
     """Rating text to a double; NULL when null, empty or not a number."""
     return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")

@@ -46,6 +46,30 @@ def skip_stopwords_pattern(words: Sequence[str]) -> str | None:
     return f"(?<![^ ])(?:{alternatives})(?![^ ])( [^ ]+)?"
 
 
+def tokenize_reviews(reviews: DataFrame, strip_chars: str = STRIP_CHARS,
+                     ascii_lower: bool = False) -> DataFrame:
+    """Add ``tokens``: the text lower-cased, ``strip_chars`` deleted, split at
+    ASCII white space (stop words not yet removed)."""
+    return reviews.withColumn("tokens", tokenize(F.col("text"), strip_chars, ascii_lower))
+
+
+def remove_stopwords(tokenized: DataFrame, stopwords: DataFrame,
+                     skip_after_stopword: bool = False) -> DataFrame:
+    """Replace ``tokens`` with the tokens that are not stop words, in order
+    and with repeats; ``skip_after_stopword`` keeps the 2nd, 4th... of each run
+    of consecutive stop words instead."""
+    words = collect_words(stopwords, "word")
+    tokens = F.col("tokens")
+    if skip_after_stopword:
+        pattern = skip_stopwords_pattern(words)
+        if pattern is not None:
+            joined = F.regexp_replace(F.array_join(tokens, " "), pattern, "$1")
+            tokens = F.regexp_extract_all(joined, F.lit("[^ ]+"), 0)
+    elif words:
+        tokens = F.filter(tokens, lambda t: ~t.isin(*words))
+    return tokenized.withColumn("tokens", tokens)
+
+
 def review_tokens(reviews: DataFrame, stopwords: DataFrame, strip_chars: str = STRIP_CHARS,
                   ascii_lower: bool = False, skip_after_stopword: bool = False,
                   keep: Sequence[str] = IDS) -> DataFrame:
@@ -55,20 +79,8 @@ def review_tokens(reviews: DataFrame, stopwords: DataFrame, strip_chars: str = S
     (``IN`` over literals becomes ``InSet``), so removal needs no join and
     token order is kept.
     """
-    words = collect_words(stopwords, "word")
-    raw = tokenize(F.col("text"), strip_chars, ascii_lower)
-    if skip_after_stopword:
-        pattern = skip_stopwords_pattern(words)
-        if pattern is None:
-            tokens = raw
-        else:
-            joined = F.regexp_replace(F.array_join(raw, " "), pattern, "$1")
-            tokens = F.regexp_extract_all(joined, F.lit("[^ ]+"), 0)
-    elif words:
-        tokens = F.filter(raw, lambda t: ~t.isin(*words))
-    else:
-        tokens = raw
-    return reviews.select(*keep, tokens.alias("tokens"))
+    tokenized = tokenize_reviews(reviews.select(*keep, "text"), strip_chars, ascii_lower)
+    return remove_stopwords(tokenized, stopwords, skip_after_stopword).select(*keep, "tokens")
 
 
 def word_table(lexicon: DataFrame, stopwords: DataFrame | None) -> DataFrame:

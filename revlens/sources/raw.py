@@ -85,3 +85,34 @@ def is_header_row(columns: tuple[str, ...] | list[str]) -> Column:
 def drop_header_rows(df: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Drop every header row, including copies of the header inside the data."""
     return df.filter(~is_header_row(tuple(columns or df.columns)))
+
+
+def _read_export(spark: SparkSession, path: str, name: str, quote: str) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_raw_delimited(spark, path, name, quote)
+
+
+def read_reviews(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+    """Raw review rows (five strings) from a tab-separated export or a Parquet copy."""
+    return _read_export(spark, path, "reviews", quote)
+
+
+def read_businesses(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+    """Raw business rows (eleven strings) from a tab-separated export or a Parquet copy."""
+    return _read_export(spark, path, "businesses", quote)
+
+
+def read_friendships(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+    """Raw edge rows (two strings) from a comma-separated export or a Parquet copy."""
+    return _read_export(spark, path, "friendships", quote)
+
+
+def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lexicon lines ``(line_no, line)`` from a text file or a Parquet copy."""
+    return _read_export(spark, path, "lexicon", "")
+
+
+def read_stopwords(spark: SparkSession, path: str) -> DataFrame:
+    """Raw stop-word lines ``(line_no, line)`` from a text file or a Parquet copy."""
+    return _read_export(spark, path, "stopwords", "")

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 
 
 def write_result(df: DataFrame, path: str, single_file: bool = True,
-                 mode: str = "errorifexists") -> None:
+                 order_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
     """Save a result as CSV with a header; by default fail if ``path`` exists.
 
     ``single_file`` writes one part file, which suits the small reports the
     queries produce (rankings, counts, statistics). Row order is kept: a
-    sorted result is coalesced, not reshuffled.
+    sorted result is coalesced, not reshuffled; ``order_by`` sorts the rows
+    inside each output file.
     """
     out = df.coalesce(1) if single_file else df
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
     out.write.mode(mode).option("header", "true").csv(path)
 
 
