@@ -93,3 +93,28 @@ def business_mean_polarity(polarity: DataFrame, businesses: DataFrame) -> DataFr
     rated = distinct_businesses(businesses).filter(F.col("stars").isNotNull()) \
         .select("business_id", "stars")
     return per_business.join(rated, "business_id")
+
+
+def business_categories(raw_businesses: DataFrame) -> DataFrame:
+    """``business_id, category`` once per listed business and category: the
+    comma-separated ``categories`` split, trimmed of white space, empty pieces
+    and repeats dropped."""
+    from revlens.sources.raw import BUSINESS_COLUMNS, drop_header_rows
+    rows = drop_header_rows(raw_businesses, BUSINESS_COLUMNS).dropDuplicates(["business_id"])
+    pieces = rows.select("business_id", F.explode(F.split("categories", ",")).alias("category"))
+    trimmed = pieces.select("business_id",
+                            F.regexp_replace("category", r"^\s+|\s+$", "").alias("category"))
+    return trimmed.filter(F.col("category") != "").distinct()
+
+
+def category_sentiment(polarity: DataFrame, raw_businesses: DataFrame) -> DataFrame:
+    """``category, n_businesses, n_reviews, total_polarity, mean_polarity``:
+    review sentiment per business category. Reviews are first reduced to one
+    row per business, so the category explosion multiplies businesses, not
+    reviews."""
+    per_business = polarity.groupBy("business_id").agg(_rows().alias("n"),
+                                                      F.sum("polarity").alias("p"))
+    joined = per_business.join(business_categories(raw_businesses), "business_id")
+    return joined.groupBy("category").agg(
+        _rows().alias("n_businesses"), F.sum("n").alias("n_reviews"),
+        F.sum("p").alias("total_polarity"), (F.sum("p") / F.sum("n")).alias("mean_polarity"))

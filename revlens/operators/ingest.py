@@ -18,20 +18,21 @@ from revlens.sources.raw import (
 )
 
 
-def load_reviews(raw: DataFrame) -> DataFrame:
+def load_reviews(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean review rows: ``review_id, user_id, business_id, text, reviewed_at``.
 
     ``text`` is the decoded body (NULL when undecodable, empty for an empty
     body); ``reviewed_at`` the parsed epoch-second date (NULL when unusable).
+    ``carry`` names extra input columns to keep (such as row positions).
     """
     rows = drop_header_rows(raw, REVIEW_COLUMNS)
     # The cleaned body gets its own projection so its regular expression is
     # evaluated once per row; Catalyst keeps the two projections apart because
     # merging them would repeat that expression.
     staged = rows.select("review_id", "user_id", "business_id", "review_text", "review_date",
-                         clean_base64(F.col("review_text")).alias("_b64"))
+                         *carry, clean_base64(F.col("review_text")).alias("_b64"))
     return staged.select(
-        "review_id", "user_id", "business_id",
+        "review_id", "user_id", "business_id", *carry,
         decode_clean_base64(F.col("review_text"), F.col("_b64")).alias("text"),
         parse_epoch_seconds(F.col("review_date")).alias("reviewed_at"),
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, cities, graph, lines, quality, reviews, sentiment
+from revlens.operators import approx, cities, graph, ingest, lines, quality, reviews, sentiment
 from revlens.plans.tables import Tables
 from revlens.sources.raw import BUSINESS_COLUMNS, drop_header_rows, table_path
 
@@ -132,6 +132,14 @@ def length_activity_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     return reviews.length_activity_correlation(Tables(spark, base_dir).reviews)
 
 
+def late_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review rows older than a row that comes before them in the export."""
+    t = Tables(spark, base_dir)
+    positioned = t.raw("reviews").select("*", "_metadata.file_path", "_metadata.row_index")
+    ordered = ingest.load_reviews(positioned, carry=("file_path", "row_index"))
+    return reviews.late_reviews(ordered)
+
+
 def most_reviewed_businesses(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k businesses with the most review rows."""
     return reviews.most_reviewed_businesses(Tables(spark, base_dir).reviews, k)
@@ -233,6 +241,13 @@ def city_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
                                  t.businesses)
 
 
+def category_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review count, business count, summed and mean polarity per business category."""
+    t = Tables(spark, base_dir)
+    return cities.category_sentiment(sentiment.review_polarity(t.reviews, t.lexicon, t.stopwords),
+                                     t.raw("businesses"))
+
+
 def top_businesses_by_sentiment_per_city(spark: SparkSession, base_dir: str,
                                          k: int = 10) -> DataFrame:
     """The k businesses with the highest summed polarity in each city."""

@@ -428,3 +428,33 @@ STREAMING_CLEAN_REVIEWS = LOAD_REVIEWS
 STREAMING_REVIEWS_PER_YEAR = REVIEWS_PER_YEAR
 STREAMING_BUSINESS_SENTIMENT = BUSINESS_SENTIMENT_SCORES
 STREAMING_TOP_BUSINESSES_BY_SENTIMENT = TOP_BUSINESSES_BY_SENTIMENT
+
+CATEGORY_SENTIMENT = SENTIMENT.rstrip() + ",\n" + BUSINESS_ROWS + """,
+cats AS (
+  SELECT DISTINCT business_id, category FROM (
+    SELECT business_id,
+      regexp_replace(unnest(string_split(categories, ',')), '^WS+|WS+$', '', 'g') AS category
+    FROM (SELECT business_id, any_value(categories) AS categories FROM business_rows
+          GROUP BY business_id) b) c
+  WHERE category <> '')
+SELECT category, CAST(count(DISTINCT p.business_id) AS BIGINT) AS n_businesses,
+  CAST(count(*) AS BIGINT) AS n_reviews, CAST(sum(polarity) AS BIGINT) AS total_polarity,
+  sum(polarity) / count(*) AS mean_polarity
+FROM pol p JOIN cats USING (business_id) GROUP BY category""".replace("WS", WS)
+
+LATE_REVIEWS = """
+WITH ordered AS (
+  SELECT *, max(reviewed_at) OVER (ORDER BY row_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              AS newest_before
+  FROM (SELECT *, row_number() OVER () AS row_index FROM (
+    SELECT *, CASE WHEN us BETWEEN -62135596800000000 AND 253402300799999999
+                   THEN make_timestamp(us) END AS reviewed_at
+    FROM (SELECT *, TRY_CAST(trunc(TRY_CAST(regexp_replace(review_date, '^{ws}+|{ws}+$', '', 'g')
+                                            AS DOUBLE) * 1000000) AS BIGINT) AS us
+          FROM reviews WHERE NOT (review_id IS NOT DISTINCT FROM 'review_id'
+            AND user_id IS NOT DISTINCT FROM 'user_id' AND business_id IS NOT DISTINCT FROM 'business_id'
+            AND review_text IS NOT DISTINCT FROM 'review_text'
+            AND review_date IS NOT DISTINCT FROM 'review_date')) a) b) c)
+SELECT review_id, user_id, business_id, reviewed_at, newest_before,
+  (epoch_us(newest_before) - epoch_us(reviewed_at)) / 86400000000.0 AS lateness_days
+FROM ordered WHERE reviewed_at < newest_before""".replace("{ws}", WS)
