@@ -219,20 +219,30 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
     mass come from one small aggregate over the checkpoint.
     """
     ensure_checkpoint_dir(spark)
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    # Adaptive re-partitioning would undo the co-partitioning the rounds rely on.
+    saved = {key: spark.conf.get(key) for key in
+             ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    # Adaptive re-partitioning would undo the co-partitioning the rounds rely
+    # on; the shuffle partition count is set per graph inside.
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         return _pagerank(spark, edges, damping, relative_error, max_rounds)
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+
+
+EDGES_PER_PARTITION = 1_000_000
 
 
 def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, relative_error: float,
               max_rounds: int) -> DataFrame:
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     s, d = F.col("src_user_id"), F.col("dst_user_id")
-    links = edges.filter(s != d).select(s.alias("src"), d.alias("dst")).distinct()
+    links = _checkpointed(edges.filter(s != d).select(s.alias("src"), d.alias("dst")).distinct())
+    # Partitions sized to the graph (about EDGES_PER_PARTITION edges each, at
+    # least one per core), since adaptive coalescing is off during the rounds.
+    parts = max(spark.sparkContext.defaultParallelism,
+                -(-links.count() // EDGES_PER_PARTITION))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
     out_deg = links.groupBy("src").agg(_rows().alias("outdeg"))
     weighted = _checkpointed(links.join(out_deg, "src")
                              .select("src", "dst", (1.0 / F.col("outdeg")).alias("w"))
