@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest dimension table (rows) that is shipped whole to every task. Word
 # lists hold hundreds of entries; a table past this bound is joined by a
@@ -57,8 +58,13 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     if k <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
     if k > TOP_K_IN_MEMORY:
-        ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-        return ranked.filter(F.col(rank_col) <= k)
+        # A global sort, then zipWithIndex numbers rows across all partitions
+        # (one small job counts each partition) without gathering them.
+        indexed = (df.orderBy(*order).rdd.zipWithIndex()
+                   .filter(lambda pair: pair[1] < k)
+                   .map(lambda pair: (*pair[0], pair[1] + 1)))
+        schema = T.StructType(df.schema.fields + [T.StructField(rank_col, T.IntegerType(), False)])
+        return df.sparkSession.createDataFrame(indexed, schema)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 

@@ -84,3 +84,16 @@ def test_header_rows_mid_file_dropped(spark):
     e = ingest.load_friendships(fx.raw_edges(spark, [("a", "b"), ("src_user_id", "x")],
                                              header_at=(0, 1, 2)))
     assert sorted(tuple(r) for r in e.collect()) == [("a", "b"), ("src_user_id", "x")]
+
+
+def test_large_k_uses_distributed_ranking(spark):
+    from revlens.operators import common
+    df = spark.range(0, 50).selectExpr("cast(id as string) as id", "id % 7 as v").repartition(5)
+    small = [tuple(r) for r in top_k(df, 30, [F.desc("v"), F.asc("id")]).collect()]
+    saved = common.TOP_K_IN_MEMORY
+    common.TOP_K_IN_MEMORY = 10
+    try:
+        big = [tuple(r) for r in top_k(df, 30, [F.desc("v"), F.asc("id")]).collect()]
+    finally:
+        common.TOP_K_IN_MEMORY = saved
+    assert big == small and [r[2] for r in big] == list(range(1, 31))
