@@ -7,7 +7,7 @@ task, so the per-token work is one hash probe inside generated code. Sums are
 partially aggregated in each task before any shuffle, which also absorbs
 businesses and users with very many reviews.
 
-Two options reproduce the behaviour of the original scripts for parity runs:
+Two options reproduce the legacy tokenization, for comparison with earlier results:
 ``ascii_lower`` folds only A-Z, and ``skip_after_stopword`` removes only the
 1st, 3rd, 5th... token of each run of consecutive stop words.
 """

@@ -16,8 +16,9 @@ from revlens.operators import approx, cities, graph, ingest, lines, quality, rev
 from revlens.plans.tables import Tables
 from revlens.sources.raw import BUSINESS_COLUMNS, drop_header_rows, table_path
 
-# Text options that reproduce the original scripts' tokenization: ASCII-only
-# lower-casing and stop-word removal that skips the word after each removal.
+# Text options of the legacy tokenization, kept for comparison with earlier
+# results: ASCII-only lower-casing and stop-word removal that skips the word
+# after each removal.
 LEGACY_TEXT = {"ascii_lower": True, "skip_after_stopword": True}
 
 
