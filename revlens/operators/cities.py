@@ -24,7 +24,7 @@ def _rows():
 
 def business_cities(businesses: DataFrame) -> DataFrame:
     """``business_id, city`` once per business, named cities only."""
-    return (distinct_businesses(businesses).select("business_id", "city")
+    return (distinct_businesses(businesses, ("business_id", "city"))
             .filter(F.col("city").isNotNull() & (F.col("city") != "")))
 
 
@@ -90,8 +90,8 @@ def business_mean_polarity(polarity: DataFrame, businesses: DataFrame) -> DataFr
     """``business_id, stars, mean_polarity`` for listed businesses with a
     rating and at least one review row."""
     per_business = polarity.groupBy("business_id").agg(F.avg("polarity").alias("mean_polarity"))
-    rated = distinct_businesses(businesses).filter(F.col("stars").isNotNull()) \
-        .select("business_id", "stars")
+    rated = distinct_businesses(businesses, ("business_id", "stars")) \
+        .filter(F.col("stars").isNotNull())
     return per_business.join(rated, "business_id")
 
 
@@ -100,7 +100,8 @@ def business_categories(raw_businesses: DataFrame) -> DataFrame:
     comma-separated ``categories`` split, trimmed of white space, empty pieces
     and repeats dropped."""
     from revlens.sources.raw import BUSINESS_COLUMNS, drop_header_rows
-    rows = drop_header_rows(raw_businesses, BUSINESS_COLUMNS).dropDuplicates(["business_id"])
+    rows = drop_header_rows(raw_businesses, BUSINESS_COLUMNS) \
+        .select("business_id", "categories").distinct()
     pieces = rows.select("business_id", F.explode(F.split("categories", ",")).alias("category"))
     trimmed = pieces.select("business_id",
                             F.regexp_replace("category", r"^\s+|\s+$", "").alias("category"))

@@ -68,9 +68,12 @@ def load_businesses(raw: DataFrame) -> DataFrame:
     return rows.select("business_id", "city", stars.alias("stars"))
 
 
-def distinct_businesses(businesses: DataFrame) -> DataFrame:
-    """One row per business_id. Repeated rows are copies, so any one will do."""
-    return businesses.dropDuplicates(["business_id"])
+def distinct_businesses(businesses: DataFrame, columns: tuple[str, ...] = ("business_id", "city",
+                                                                          "stars")) -> DataFrame:
+    """One row per business_id with ``columns``. Rows sharing a business_id
+    are exact copies, so a plain ``distinct`` on the needed columns gives one
+    row each and stays a hash aggregation over narrow keys."""
+    return businesses.select(*columns).distinct()
 
 
 def load_friendships(raw: DataFrame) -> DataFrame:

@@ -138,9 +138,11 @@ def review_polarity(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame
     """
     keep = (ROW_ID, *IDS, *carry)
     tokens = scored_tokens(with_row_id(reviews), lexicon, stopwords, keep=keep, **text_options)
-    return (tokens.groupBy(ROW_ID)
-            .agg(*[F.any_value(c).alias(c) for c in (*IDS, *carry)],
-                 F.sum("points").alias("polarity"),
+    # The ids ride along as grouping keys (constant within a row id), which
+    # keeps the aggregation hash-based; string values in aggregation buffers
+    # would force a sort of every token row.
+    return (tokens.groupBy(ROW_ID, *IDS, *carry)
+            .agg(F.sum("points").alias("polarity"),
                  F.count_if("is_token").alias("n_tokens"),
                  F.count_if("is_match").alias("n_matched"))
             .drop(ROW_ID))
