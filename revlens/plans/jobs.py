@@ -383,7 +383,7 @@ def friendship_pagerank(spark: SparkSession, base_dir: str, damping: float = 0.8
 def count_lines_containing(spark: SparkSession, base_dir: str,
                            needles: tuple[str, ...] = ("a", "b")) -> DataFrame:
     """Lines of the documents table containing each needle."""
-    docs = spark.read.parquet(table_path(base_dir, "documents")).select("text")
+    docs = spark.read.schema("doc_id bigint, text string").parquet(table_path(base_dir, "documents"))
     return lines.count_lines_containing(docs, needles)
 
 

@@ -30,10 +30,13 @@ class Tables:
         the cluster has cores (a few large row groups). Large inputs already
         have far more splits than cores and are left alone, so this never
         adds a shuffle to a big scan."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-        return df
+        try:
+            cores = self.spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) keep the scan as it is.
+            return df
+        return df.repartition(cores) if splits < cores else df
 
     @cached_property
     def reviews(self) -> DataFrame:
