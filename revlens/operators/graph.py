@@ -143,8 +143,14 @@ def connected_components(spark: SparkSession, edges: DataFrame,
                    .select(F.col("v").alias("user_id"), "label"))
         merged = (labels.unionByName(offered).groupBy("user_id")
                   .agg(F.min("label").alias("label")))
-        parent = merged.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-        jumped = (merged.join(parent, "label", "left")
+        # Pointer jumping: the label of each distinct label is looked up once
+        # (one-to-one on user_id), and the resulting label map, which shrinks
+        # as components settle, is joined back. Joining every vertex straight
+        # to its label's row would put a whole converged component on one key.
+        distinct_labels = merged.select("label").distinct()
+        grand = distinct_labels.join(
+            merged.select(F.col("user_id").alias("label"), F.col("label").alias("grand")), "label")
+        jumped = (merged.join(grand, "label", "left")
                   .select("user_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
         step = (jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
                 .withColumn("changed", F.col("label") != F.col("old")).drop("old"))
