@@ -106,8 +106,9 @@ def reciprocal_friendships(edges: DataFrame) -> DataFrame:
     oriented = (edges.filter(s != d)
                 .select(F.least(s, d).alias("user_a"), F.greatest(s, d).alias("user_b"),
                         (s < d).alias("forward")))
-    both = oriented.groupBy("user_a", "user_b").agg(F.count_distinct("forward").alias("n"))
-    return both.filter("n = 2").select("user_a", "user_b")
+    both = oriented.groupBy("user_a", "user_b").agg(F.max("forward").alias("seen_forward"),
+                                                    F.min("forward").alias("only_forward"))
+    return both.filter(F.col("seen_forward") & ~F.col("only_forward")).select("user_a", "user_b")
 
 
 def vertices(edges: DataFrame) -> DataFrame:

@@ -32,3 +32,15 @@ def test_per_city_top_k_limits_before_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+def test_direction_top_k_limits_each_task(spark):
+    df = jobs.top_degree_users(spark, data_dir("sf0.01"))
+    df.collect()
+    assert "WindowGroupLimit" in plan(df)
+
+
+def test_per_review_aggregation_is_hash_based(spark):
+    df = jobs.review_polarity(spark, data_dir("sf0.01"))
+    text = plan(df)
+    assert "SortAggregate" not in text and "ObjectHashAggregate" not in text
