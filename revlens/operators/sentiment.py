@@ -224,3 +224,33 @@ def lexicon_term_contributions(reviews: DataFrame, lexicon: DataFrame, stopwords
         F.count(F.lit(1)).alias("n_reviews"),
         (F.sum("n") * F.first("score")).cast("long").alias("total_score"),
     )
+
+
+def edited_review_changes(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
+                          **text_options) -> DataFrame:
+    """Per review id used with more than one review time: ``review_id,
+    n_rows, first_reviewed_at, last_reviewed_at, first_polarity,
+    last_polarity, polarity_change``.
+
+    Rows with a usable time count. The first version is the row with the
+    earliest time (ties: lower polarity), the last the row with the latest
+    time (ties: higher polarity). Reused ids are found on the narrow id
+    column first, so only their rows are tokenized and scored.
+    """
+    dated = reviews.filter(F.col("reviewed_at").isNotNull())
+    reused = (dated.groupBy("review_id")
+              .agg(F.min("reviewed_at").alias("t0"), F.max("reviewed_at").alias("t1"))
+              .filter(F.col("t0") < F.col("t1")).select("review_id"))
+    scored = review_polarity(dated.join(reused, "review_id", "left_semi"), lexicon, stopwords,
+                             carry=("reviewed_at",), **text_options)
+    version = F.struct("reviewed_at", "polarity")
+    per_id = scored.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                             F.min(version).alias("first"),
+                                             F.max(version).alias("last"))
+    return per_id.select(
+        "review_id", "n_rows",
+        F.col("first.reviewed_at").alias("first_reviewed_at"),
+        F.col("last.reviewed_at").alias("last_reviewed_at"),
+        F.col("first.polarity").alias("first_polarity"),
+        F.col("last.polarity").alias("last_polarity"),
+        (F.col("last.polarity") - F.col("first.polarity")).alias("polarity_change"))

@@ -297,6 +297,12 @@ def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     return approx.approx_top_terms(tokens, k)
 
 
+def edited_review_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polarity of the first and the last version of reviews edited later."""
+    t = Tables(spark, base_dir)
+    return sentiment.edited_review_changes(t.reviews, t.lexicon, t.stopwords)
+
+
 def lexicon_term_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches, matching reviews and total score of each lexicon term."""
     t = Tables(spark, base_dir)

@@ -458,3 +458,13 @@ WITH ordered AS (
 SELECT review_id, user_id, business_id, reviewed_at, newest_before,
   (epoch_us(newest_before) - epoch_us(reviewed_at)) / 86400000000.0 AS lateness_days
 FROM ordered WHERE reviewed_at < newest_before""".replace("{ws}", WS)
+
+EDITED_REVIEW_CHANGES = SENTIMENT + """
+SELECT review_id, CAST(count(*) AS BIGINT) AS n_rows,
+  min({'t': reviewed_at, 'p': polarity}).t AS first_reviewed_at,
+  max({'t': reviewed_at, 'p': polarity}).t AS last_reviewed_at,
+  min({'t': reviewed_at, 'p': polarity}).p AS first_polarity,
+  max({'t': reviewed_at, 'p': polarity}).p AS last_polarity,
+  max({'t': reviewed_at, 'p': polarity}).p - min({'t': reviewed_at, 'p': polarity}).p AS polarity_change
+FROM pol WHERE reviewed_at IS NOT NULL
+GROUP BY review_id HAVING min(reviewed_at) < max(reviewed_at)"""
