@@ -304,3 +304,25 @@ def friend_co_reviews(reviews: DataFrame, edges: DataFrame) -> DataFrame:
     reviewers = reviewed.groupBy("business_id").agg(_rows().alias("n_reviewers"))
     return counts.join(reviewers, "business_id").select("business_id", "n_reviewers",
                                                         "n_friend_pairs")
+
+
+def friend_sentiment_agreement(polarity: DataFrame, edges: DataFrame) -> DataFrame:
+    """``n_users, pearson_r``: correlation, over reviewers, between a
+    reviewer's mean review polarity and the unweighted mean of the mean
+    polarities of the distinct friends they list (self-loops ignored; only
+    friends with reviews count; reviewers with no such friend are left out).
+
+    Polarity is reduced to one row per user before it meets the edges, and
+    friend means are partially aggregated per lister, so a much-listed user
+    only repeats its single mean value.
+    """
+    from revlens.functions.stats import pearson
+    user_mean = polarity.groupBy("user_id").agg(F.avg("polarity").alias("mean_polarity"))
+    s, d = F.col("src_user_id"), F.col("dst_user_id")
+    listed = edges.filter(s != d).select(s.alias("user_id"), d.alias("friend_id")).distinct()
+    friend_means = (listed.join(user_mean.select(F.col("user_id").alias("friend_id"),
+                                                 F.col("mean_polarity").alias("fm")), "friend_id")
+                    .groupBy("user_id").agg(F.avg("fm").alias("friends_mean")))
+    both = user_mean.join(friend_means, "user_id")
+    return both.agg(_rows().alias("n_users"),
+                    pearson("mean_polarity", "friends_mean").alias("pearson_r"))

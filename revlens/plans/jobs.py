@@ -363,6 +363,13 @@ def degree_activity_correlation(spark: SparkSession, base_dir: str) -> DataFrame
                               F.col("n_reviews").cast("double")).alias("pearson_r"))
 
 
+def friend_sentiment_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of reviewers' mean polarity with their listed friends'."""
+    t = Tables(spark, base_dir)
+    return graph.friend_sentiment_agreement(
+        sentiment.review_polarity(t.reviews, t.lexicon, t.stopwords), t.friendships)
+
+
 def friend_co_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Friend pairs that both reviewed each business."""
     t = Tables(spark, base_dir)

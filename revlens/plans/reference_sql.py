@@ -468,3 +468,15 @@ SELECT review_id, CAST(count(*) AS BIGINT) AS n_rows,
   max({'t': reviewed_at, 'p': polarity}).p - min({'t': reviewed_at, 'p': polarity}).p AS polarity_change
 FROM pol WHERE reviewed_at IS NOT NULL
 GROUP BY review_id HAVING min(reviewed_at) < max(reviewed_at)"""
+
+FRIEND_SENTIMENT_AGREEMENT = SENTIMENT.rstrip() + ",\n" + EDGES + """,
+user_mean AS (SELECT user_id, avg(polarity) AS mean_polarity FROM pol GROUP BY user_id),
+listed AS (SELECT DISTINCT src_user_id AS user_id, dst_user_id AS friend_id FROM edges
+           WHERE src_user_id <> dst_user_id),
+friend_means AS (
+  SELECT l.user_id, avg(u.mean_polarity) AS friends_mean
+  FROM listed l JOIN user_mean u ON u.user_id = l.friend_id GROUP BY l.user_id)
+SELECT CAST(count(*) AS BIGINT) AS n_users,
+  CASE WHEN count(*) >= 2 AND var_pop(m.mean_polarity) > 0 AND var_pop(f.friends_mean) > 0
+       THEN corr(m.mean_polarity, f.friends_mean) END AS pearson_r
+FROM user_mean m JOIN friend_means f USING (user_id)"""
