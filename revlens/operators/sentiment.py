@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import STRIP_CHARS, tokenize
@@ -254,3 +254,45 @@ def edited_review_changes(reviews: DataFrame, lexicon: DataFrame, stopwords: Dat
         F.col("first.polarity").alias("first_polarity"),
         F.col("last.polarity").alias("last_polarity"),
         (F.col("last.polarity") - F.col("first.polarity")).alias("polarity_change"))
+
+
+def reviewer_sessions(polarity: DataFrame, gap_days: float = 7.0) -> DataFrame:
+    """Bursts of reviewing: ``user_id, session_start, session_end, n_reviews,
+    mean_polarity``. A reviewer's dated review rows, in time order, start a
+    new session whenever the time since the previous row exceeds
+    ``gap_days``.
+
+    ``polarity`` is :func:`review_polarity` with ``reviewed_at`` carried.
+    A per-user window would hold a very active reviewer in one task, so rows
+    are blocked by user and UTC day: predecessors and running session counts
+    are computed inside each (user, day) block and across a user's day
+    blocks (at most one per day of the time span), never over all of a
+    user's rows at once.
+    """
+    gap = int(gap_days * 86_400_000_000)
+    day = F.floor(F.unix_micros("reviewed_at") / F.lit(86_400_000_000))
+    rows = (polarity.filter(F.col("reviewed_at").isNotNull())
+            .select("user_id", "reviewed_at", "polarity", day.alias("day")))
+    in_block = Window.partitionBy("user_id", "day").orderBy("reviewed_at")
+    blocks = rows.groupBy("user_id", "day").agg(F.max("reviewed_at").alias("last_t"))
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    blocks = blocks.withColumn("prev_block_t", F.lag("last_t").over(by_user))
+    prev = F.coalesce(F.lag("reviewed_at").over(in_block), F.col("prev_block_t"))
+    flagged = (rows.join(blocks.select("user_id", "day", "prev_block_t"), ["user_id", "day"])
+               .withColumn("prev_t", prev))
+    starts = flagged.withColumn(
+        "is_start", (F.col("prev_t").isNull()
+                     | (F.unix_micros("reviewed_at") - F.unix_micros("prev_t") > gap)).cast("int"))
+    block_starts = starts.groupBy("user_id", "day").agg(F.sum("is_start").alias("n_starts"))
+    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_starts.select("user_id", "day",
+                                  F.coalesce(F.sum("n_starts").over(earlier), F.lit(0))
+                                  .alias("starts_before"))
+    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = (starts.withColumn("local", F.sum("is_start").over(running))
+                .join(offsets, ["user_id", "day"])
+                .withColumn("session", F.col("starts_before") + F.col("local")))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("reviewed_at").alias("session_start"), F.max("reviewed_at").alias("session_end"),
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("polarity").alias("mean_polarity")) \
+        .drop("session")

@@ -297,6 +297,13 @@ def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFra
     return approx.approx_top_terms(tokens, k)
 
 
+def reviewer_sessions(spark: SparkSession, base_dir: str, gap_days: float = 7.0) -> DataFrame:
+    """Bursts of reviews per reviewer, split at gaps longer than gap_days."""
+    t = Tables(spark, base_dir)
+    pol = sentiment.review_polarity(t.reviews, t.lexicon, t.stopwords, carry=("reviewed_at",))
+    return sentiment.reviewer_sessions(pol, gap_days)
+
+
 def edited_review_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Polarity of the first and the last version of reviews edited later."""
     t = Tables(spark, base_dir)

@@ -480,3 +480,18 @@ SELECT CAST(count(*) AS BIGINT) AS n_users,
   CASE WHEN count(*) >= 2 AND var_pop(m.mean_polarity) > 0 AND var_pop(f.friends_mean) > 0
        THEN corr(m.mean_polarity, f.friends_mean) END AS pearson_r
 FROM user_mean m JOIN friend_means f USING (user_id)"""
+
+REVIEWER_SESSIONS = SENTIMENT + """,
+dated AS (SELECT user_id, reviewed_at, polarity FROM pol WHERE reviewed_at IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN lag(reviewed_at) OVER w IS NULL
+                   OR epoch_us(reviewed_at) - epoch_us(lag(reviewed_at) OVER w) > 7 * 86400000000
+              THEN 1 ELSE 0 END AS is_start
+  FROM dated WINDOW w AS (PARTITION BY user_id ORDER BY reviewed_at)),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY reviewed_at, is_start DESC
+                                ROWS UNBOUNDED PRECEDING) AS session
+  FROM flagged)
+SELECT user_id, min(reviewed_at) AS session_start, max(reviewed_at) AS session_end,
+  CAST(count(*) AS BIGINT) AS n_reviews, avg(polarity) AS mean_polarity
+FROM numbered GROUP BY user_id, session"""
