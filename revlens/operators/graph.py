@@ -12,7 +12,7 @@ executor costs one round, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.common import top_k_per_group
@@ -155,8 +155,9 @@ def connected_components(spark: SparkSession, edges: DataFrame,
                   .select("user_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
         step = (jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
                 .withColumn("changed", F.col("label") != F.col("old")).drop("old"))
-        step = _checkpointed(step)
-        n_changed = step.filter("changed").count()
+        metrics = Observation()
+        step = _checkpointed(step.observe(metrics, F.count_if("changed").alias("n_changed")))
+        n_changed = metrics.get["n_changed"]
         labels = step.drop("changed")
         if n_changed == 0:
             break
@@ -223,7 +224,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85,
     count, so joining them needs no shuffle and the per-target sums come back
     partitioned like the ranks: each round shuffles only those sums. Ranks
     are checkpointed every round; the round's change and the next dangling
-    mass come from one small aggregate over the checkpoint.
+    mass are observed on that same job.
     """
     ensure_checkpoint_dir(spark)
     saved = {key: spark.conf.get(key) for key in
@@ -270,10 +271,13 @@ def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, relative_er
         new = (ranks.join(flow.withColumnRenamed("dst", "user_id"), "user_id", "left")
                .select("user_id", "dangling", F.col("rank").alias("old"),
                        (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        new = _checkpointed(new)
-        change, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
+        # The round's change and the next dangling mass are observed while the
+        # checkpoint is written, so each round is a single job.
+        metrics = Observation()
+        new = _checkpointed(new.observe(
+            metrics, F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm")))
+        change, dangling_mass = metrics.get["change"], metrics.get["dm"]
         ranks = new.drop("old")
         if change <= threshold:
             return ranks.select("user_id", "rank")
