@@ -264,35 +264,36 @@ def reviewer_sessions(polarity: DataFrame, gap_days: float = 7.0) -> DataFrame:
 
     ``polarity`` is :func:`review_polarity` with ``reviewed_at`` carried.
     A per-user window would hold a very active reviewer in one task, so rows
-    are blocked by user and UTC day: predecessors and running session counts
-    are computed inside each (user, day) block and across a user's day
-    blocks (at most one per day of the time span), never over all of a
-    user's rows at once.
+    are blocked by user and UTC day. One window inside each (user, day)
+    block finds the gaps after a block's first row and counts them as it
+    goes; one window over a user's day blocks (at most one per day of the
+    time span) decides whether each block's first row starts a session and
+    how many sessions started before the block; a join adds the two.
     """
     gap = int(gap_days * 86_400_000_000)
     day = F.floor(F.unix_micros("reviewed_at") / F.lit(86_400_000_000))
     rows = (polarity.filter(F.col("reviewed_at").isNotNull())
             .select("user_id", "reviewed_at", "polarity", day.alias("day")))
     in_block = Window.partitionBy("user_id", "day").orderBy("reviewed_at")
-    blocks = rows.groupBy("user_id", "day").agg(F.max("reviewed_at").alias("last_t"))
+    step = F.unix_micros("reviewed_at") - F.unix_micros(F.lag("reviewed_at").over(in_block))
+    gaps = rows.withColumn("gap_start", F.coalesce((step > gap).cast("int"), F.lit(0)))
+    gaps = gaps.withColumn("gaps_so_far", F.sum("gap_start").over(
+        in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = gaps.groupBy("user_id", "day").agg(F.min("reviewed_at").alias("first_t"),
+                                                F.max("reviewed_at").alias("last_t"),
+                                                F.sum("gap_start").alias("inner_starts"))
     by_user = Window.partitionBy("user_id").orderBy("day")
-    blocks = blocks.withColumn("prev_block_t", F.lag("last_t").over(by_user))
-    prev = F.coalesce(F.lag("reviewed_at").over(in_block), F.col("prev_block_t"))
-    flagged = (rows.join(blocks.select("user_id", "day", "prev_block_t"), ["user_id", "day"])
-               .withColumn("prev_t", prev))
-    starts = flagged.withColumn(
-        "is_start", (F.col("prev_t").isNull()
-                     | (F.unix_micros("reviewed_at") - F.unix_micros("prev_t") > gap)).cast("int"))
-    block_starts = starts.groupBy("user_id", "day").agg(F.sum("is_start").alias("n_starts"))
-    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_starts.select("user_id", "day",
-                                  F.coalesce(F.sum("n_starts").over(earlier), F.lit(0))
-                                  .alias("starts_before"))
-    running = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = (starts.withColumn("local", F.sum("is_start").over(running))
-                .join(offsets, ["user_id", "day"])
-                .withColumn("session", F.col("starts_before") + F.col("local")))
-    return numbered.groupBy("user_id", "session").agg(
+    prev_t = F.lag("last_t").over(by_user)
+    blocks = blocks.withColumn(
+        "opens", (prev_t.isNull()
+                  | (F.unix_micros("first_t") - F.unix_micros(prev_t) > gap)).cast("int"))
+    blocks = blocks.withColumn("starts_before", F.coalesce(F.sum(
+        F.col("opens") + F.col("inner_starts")).over(
+            by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = gaps.join(blocks.select("user_id", "day", "opens", "starts_before"),
+                         ["user_id", "day"])
+    session = F.col("starts_before") + F.col("opens") + F.col("gaps_so_far")
+    return (numbered.groupBy("user_id", session.alias("session")).agg(
         F.min("reviewed_at").alias("session_start"), F.max("reviewed_at").alias("session_end"),
-        F.count(F.lit(1)).alias("n_reviews"), F.avg("polarity").alias("mean_polarity")) \
-        .drop("session")
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("polarity").alias("mean_polarity"))
+        .drop("session"))
