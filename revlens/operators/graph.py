@@ -265,10 +265,14 @@ def _pagerank(spark: SparkSession, edges: DataFrame, damping: float, relative_er
                           .select("user_id", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_rounds):
-        flow = (weighted.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
+        # Hash joins on the co-partitioned sides: no broadcast per round and
+        # no re-sort of the static edge table.
+        flow = (weighted.join(ranks.select(F.col("user_id").alias("src"), "rank")
+                              .hint("shuffle_hash"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.join(flow.withColumnRenamed("dst", "user_id"), "user_id", "left")
+        new = (ranks.join(flow.withColumnRenamed("dst", "user_id").hint("shuffle_hash"),
+                          "user_id", "left")
                .select("user_id", "dangling", F.col("rank").alias("old"),
                        (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         # The round's change and the next dangling mass are observed while the
