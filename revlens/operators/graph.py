@@ -197,7 +197,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     closing = (oriented.join(lu, "u").join(lv, "v")
                .select("u", "v", F.array_intersect("nu", "nv").alias("w")))
     closing = closing.filter(F.size("w") > 0)
-    credits = closing.select(F.inline(F.array_union(
+    credits = closing.select(F.inline(F.concat(
         F.array(F.struct(F.col("u").alias("user_id"), F.size("w").cast("long").alias("n")),
                 F.struct(F.col("v").alias("user_id"), F.size("w").cast("long").alias("n"))),
         F.transform("w", lambda x: F.struct(x.alias("user_id"), F.lit(1).cast("long").alias("n")))
