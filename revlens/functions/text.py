@@ -32,7 +32,7 @@ def clean_base64(body: Column) -> Column:
     Most bodies are already clean; a match test is far cheaper than a
     replacement, so only the others pay for ``regexp_replace``.
     """
-    return (F.when(body.rlike(r"^[A-Za-z0-9+/=]*$"), body)
+    return (F.when(body.rlike(r"^[A-Za-z0-9+/=]*\z"), body)
             .otherwise(F.regexp_replace(body, r"[^A-Za-z0-9+/=]+", "")))
 
 

@@ -97,7 +97,7 @@ def load_lexicon(lines: DataFrame) -> DataFrame:
         F.size(pieces).alias("n_pieces"),
     )
     valid = parsed.filter((F.col("n_pieces") >= 2)
-                          & F.col("score_text").rlike(r"^[+-]?[0-9]+$")
+                          & F.col("score_text").rlike(r"^[+-]?[0-9]+\z")
                           & F.col("score_text").try_cast("int").isNotNull())
     return (valid.groupBy("term")
             .agg(F.max_by(F.col("score_text").cast("int"), F.col("line_no")).alias("score")))

@@ -52,10 +52,12 @@ def test_bodies(spark):
         ("r5", "u", "b", "Z29v\r\nZA==", "1"),    # line breaks inside
         ("r6", "u", "b", "QQ", "1"),              # unpadded
         ("r7", "u", "b", "QU=B", "1"),            # padding inside
+        ("r8", "u", "b", "QUJD\r\n", "1"),        # trailing line break only
+        ("r9", "u", "b", "\r", "1"),              # nothing but a line break
     ])
     got = {r["review_id"]: r["text"] for r in ingest.load_reviews(raw).collect()}
     assert got == {"r1": "good", "r2": None, "r3": None, "r4": "", "r5": "good", "r6": None,
-                   "r7": None}
+                   "r7": None, "r8": "ABC", "r9": ""}
 
 
 def test_dates(spark):
