@@ -105,3 +105,62 @@ def test_epoch_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "d string")
     got = df.select(parse_epoch_seconds(F.col("d"))).collect()
     assert [r[0] for r in got] == [python_epoch(v) for v in values]
+
+
+def python_lexicon(lines):
+    table = {}
+    for line in lines:
+        pieces = re.split(f"[{re.escape(ASCII_WS)}]+", line.strip(ASCII_WS))
+        if len(pieces) < 2 or not re.fullmatch(r"[+-]?[0-9]+", pieces[-1]):
+            continue
+        score = int(pieces[-1])
+        if not -2**31 <= score < 2**31:
+            continue
+        table[" ".join(pieces[:-1])] = score
+    return sorted(table.items())
+
+
+lexicon_lines = st.lists(
+    st.tuples(st.sampled_from(["good", "Bad", "not good", "café", "👍", ":(", "x y z", ""]),
+              st.sampled_from([" ", "\t", "  \t", ""]),
+              st.sampled_from(["3", "-2", "+4", "07", "x", "", "99999999999", "1.5"]),
+              st.sampled_from(["", "\r", "  ", "\t"]))
+    .map(lambda p: p[0] + p[1] + p[2] + p[3]),
+    min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None)
+@given(lexicon_lines)
+def test_lexicon_matches_python(spark, lines):
+    from revlens.operators.ingest import load_lexicon
+    df = spark.createDataFrame([(i + 1, line) for i, line in enumerate(lines)],
+                               "line_no bigint, line string")
+    got = sorted(tuple(r) for r in load_lexicon(df).collect())
+    assert got == python_lexicon(lines)
+
+
+def python_skip_stopwords(tokens, stops):
+    kept, last_word = [], 0
+    for pos, token in enumerate(tokens, start=1):
+        if token not in stops:
+            last_word = pos
+            kept.append(token)
+        elif (pos - last_word) % 2 == 0:
+            kept.append(token)
+    return kept
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["the", "a", "no", "not", "good", "bad", "a.b", "x+",
+                                          "(no)", "é"]), max_size=12),
+                min_size=1, max_size=30))
+def test_legacy_stopword_skipping_matches_position_rule(spark, token_lists):
+    from revlens.operators.sentiment import remove_stopwords
+    stops = ["the", "a", "no", "not", "x+", "(no)"]
+    words = spark.createDataFrame([(w,) for w in stops], "word string")
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(token_lists)],
+                               "i int, tokens array<string>")
+    got = {r["i"]: r["tokens"] for r in
+           remove_stopwords(df, words, skip_after_stopword=True).collect()}
+    assert [got[i] for i in range(len(token_lists))] == \
+        [python_skip_stopwords(t, set(stops)) for t in token_lists]
