@@ -87,6 +87,19 @@ def test_business_sentiment_and_top_k(spark):
     want = sentiment.business_sentiment_scores(sentiment.review_polarity(clean, lex, stop))
     assert normalize(sj.read_business_sentiment(spark, f"{out}/s").collect()) == \
         normalize(want.collect())
-    top = spark.read.schema(sj.TOP_SCHEMA).parquet(f"{out}/t").orderBy("rank")
+    top = io.read_latest(spark, f"{out}/t", sj.TOP_SCHEMA).orderBy("rank")
     assert [tuple(r) for r in top.collect()] == [
         tuple(r) for r in sentiment.top_businesses_by_sentiment(clean, lex, stop, 3).collect()]
+
+
+def test_replayed_batch_is_written_once(spark):
+    out = tempfile.mkdtemp(prefix="revlens-out-")
+    df = spark.createDataFrame([(2001, 3)], "year int, n_reviews long")
+    io.write_batch(df, 0, f"{out}/r")
+    io.write_batch(df, 0, f"{out}/r")
+    io.write_batch(spark.createDataFrame([(2001, 5)], "year int, n_reviews long"), 1, f"{out}/r")
+    assert io.read_appended(spark, f"{out}/r", sj.YEAR_SCHEMA).count() == 2
+    assert [tuple(r) for r in io.read_upserted(spark, f"{out}/r", sj.YEAR_SCHEMA,
+                                               ["year"]).collect()] == [(2001, 5)]
+    assert [tuple(r) for r in io.read_latest(spark, f"{out}/r", sj.YEAR_SCHEMA).collect()] == \
+        [(2001, 5)]
