@@ -119,3 +119,25 @@ def category_sentiment(polarity: DataFrame, raw_businesses: DataFrame) -> DataFr
     return joined.groupBy("category").agg(
         _rows().alias("n_businesses"), F.sum("n").alias("n_reviews"),
         F.sum("p").alias("total_polarity"), (F.sum("p") / F.sum("n")).alias("mean_polarity"))
+
+
+MICROS_PER_YEAR = 365.25 * 86_400_000_000
+
+
+def business_rating_drift(polarity: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``business_id, stars, n_reviews, polarity_slope``: for listed businesses
+    with a rating, the least-squares slope of review polarity against review
+    time in years (365.25 days) over their dated review rows; NULL when fewer
+    than two rows or all at one time. Per-business sums are partial in each
+    task, so a business with many reviews sends one row per task."""
+    years = F.unix_micros("reviewed_at") / F.lit(MICROS_PER_YEAR)
+    dated = polarity.filter(F.col("reviewed_at").isNotNull()) \
+        .select("business_id", years.alias("x"), F.col("polarity").cast("double").alias("y"))
+    per_business = dated.groupBy("business_id").agg(
+        _rows().alias("n_reviews"), F.covar_pop("x", "y").alias("cxy"),
+        F.var_pop("x").alias("vx"))
+    slope = F.when((F.col("n_reviews") >= 2) & (F.col("vx") > 0), F.col("cxy") / F.col("vx"))
+    rated = distinct_businesses(businesses, ("business_id", "stars")) \
+        .filter(F.col("stars").isNotNull())
+    return per_business.join(rated, "business_id").select(
+        "business_id", "stars", "n_reviews", slope.alias("polarity_slope"))

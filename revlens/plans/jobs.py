@@ -257,6 +257,13 @@ def top_businesses_by_sentiment_per_city(spark: SparkSession, base_dir: str,
     return cities.top_businesses_by_sentiment_per_city(scores, t.businesses, k)
 
 
+def business_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend of review polarity over time for each rated business."""
+    t = Tables(spark, base_dir)
+    pol = sentiment.review_polarity(t.reviews, t.lexicon, t.stopwords, carry=("reviewed_at",))
+    return cities.business_rating_drift(pol, t.businesses)
+
+
 def stars_sentiment_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation over listed businesses of rating and mean review polarity."""
     from revlens.functions.stats import pearson

@@ -495,3 +495,13 @@ numbered AS (
 SELECT user_id, min(reviewed_at) AS session_start, max(reviewed_at) AS session_end,
   CAST(count(*) AS BIGINT) AS n_reviews, avg(polarity) AS mean_polarity
 FROM numbered GROUP BY user_id, session"""
+
+BUSINESS_RATING_DRIFT = SENTIMENT.rstrip() + ",\n" + BUSINESS_ROWS + """,
+pts AS (SELECT business_id, epoch_us(reviewed_at) / (365.25 * 86400000000) AS x,
+               CAST(polarity AS DOUBLE) AS y
+        FROM pol WHERE reviewed_at IS NOT NULL),
+agg AS (SELECT business_id, count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx
+        FROM pts GROUP BY business_id)
+SELECT a.business_id, l.stars, CAST(a.n AS BIGINT) AS n_reviews,
+  CASE WHEN a.n >= 2 AND a.vx > 0 THEN a.cxy / a.vx END AS polarity_slope
+FROM agg a JOIN listed l USING (business_id) WHERE l.stars IS NOT NULL"""
