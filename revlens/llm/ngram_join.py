@@ -24,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.storage import saved
+from revlens.llm.storage import saved, with_ids
 from revlens.llm.words import STEPS, Words, mixed, repeated, texts_in, window_names
 from revlens.operators.components import component_labels
 
 #: Sets that may share a segment's subset before it counts as costly. This
 #: moves work between two exact ways to meet; results don't depend on it.
 COSTLY_GROUP = 50
-SKETCH_WORDS = 8
 
 
 def shingle_sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +82,10 @@ class Bands:
              costly: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Where each set can meet similar ones: keys, and the set of each key.
 
-        Without ``costly``, a key for every segment that has shingles, and for
-        empty ones keys together with the next segment. With ``costly`` (keys
-        found to be shared by many sets, and the set of each), only the keys of
-        those segments together with their next ones.
+        Without ``costly``, a key for every segment with two shingles or more,
+        and for emptier ones keys together with the next segment. With
+        ``costly`` (keys found to be shared by many sets, and the set of each),
+        only the keys of those segments together with their next ones.
         """
         sizes = np.bincount(owner, minlength=n_sets)
         own_band = np.searchsorted(self.low, np.maximum(sizes, 1), "right") - 1
@@ -110,10 +109,9 @@ class Bands:
             number = np.arange(total) - base[holder]
             label = mixed((band[holder] * 2**32 + number).astype(np.uint64), 13)
             key = mixed(content ^ label)
-            filled = np.bincount(slot, minlength=total) > 0
             if costly is None:
-                found.append((key[filled], holder[filled]))
-                refine = ~filled
+                refine = np.bincount(slot, minlength=total) <= 1
+                found.append((key[~refine], holder[~refine]))
             else:
                 mark = lambda k, h: k ^ mixed(h.astype(np.uint64), 17)
                 refine = np.isin(mark(key, holder), mark(*costly))
@@ -133,11 +131,29 @@ def _set_ids(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return mixed(sums(mixed(shingles, 21), owner, n)).view(np.int64)
 
 
-def _sketches(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """Parity sketches: their Hamming distance is at most the number of differing shingles."""
-    bit = (mixed(shingles, 22) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
-    odd = np.bincount(owner * 64 * SKETCH_WORDS + bit, minlength=n * 64 * SKETCH_WORDS) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, SKETCH_WORDS)
+def _sketches(shingles: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """Parity sketches of one to two bits a shingle.
+
+    A bit tells whether an odd number of shingles falls on it, so sketches
+    differ in at most as many bits as the sets differ in shingles.
+    """
+    sizes = np.maximum(np.bincount(owner, minlength=n), 64)
+    bits = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
+    base = np.cumsum(bits) - bits
+    at = base[owner] + (mixed(shingles, 22) & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(bits.sum())) & 1
+    longs = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.append(base, bits.sum()) // 64, pa.int32()), pa.array(longs))
+
+
+def _sketch_distance(a: str, b: str) -> Column:
+    """In how many bits two sketches differ, the longer one folded to the length of the other."""
+    def folded(x: str, y: str) -> Column:
+        half = F.size(y)
+        return F.when(F.size(x) > half, F.zip_with(
+            F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(x))
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, one: total + one)
 
 
 def _lists(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
@@ -154,10 +170,6 @@ def _per_group(df: DataFrame, key: str = "key") -> DataFrame:
             .where("_low <> _high").drop("_low", "_high"))
 
 
-def _alike(percent: int, shared: Column, a: Column, b: Column) -> Column:
-    return 100 * shared >= percent * (a + b - shared)
-
-
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       words: int = 4, percent: int = 85,
                       costly_group: int = COSTLY_GROUP) -> DataFrame:
@@ -166,8 +178,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns ``id, n_shingles, component_id`` with one row per input row;
     component_id is the smallest id that links reach. A-Z count as a-z. Null
     texts and texts without words have no shingles and stand alone. Rows with a
-    null id are returned with a null component; rows that repeat an id count as
-    documents of their own. Equal sets are one node, so copies never multiply.
+    null id are returned with a null component; rows that repeat an id are parts
+    of one document and link what any of them links. Equal sets are one node, so
+    copies never multiply.
     Shingles are compared by 64-bit names.
     """
     bands = Bands(percent)
@@ -176,15 +189,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids = [], []
             for w in texts_in(batch.column(1)):
+                n = len(w.rows)
                 shingles, owner = shingle_sets(w, words)
-                sizes.append(np.bincount(owner, minlength=len(w.rows)))
-                ids.append(_set_ids(shingles, owner, len(w.rows)))
-            if sizes:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(sizes).astype(np.int64)),
-                     pa.array(np.concatenate(ids))], ["id", "n_shingles", "set_id"])
+                    [batch.column(0).slice(w.rows.start, n), pa.array(np.bincount(owner, minlength=n)),
+                     pa.array(_set_ids(shingles, owner, n)), _sketches(shingles, owner, n)],
+                    ["id", "n_shingles", "set_id", "sketch"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,14 +211,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in texts_in(batch.column(0)):
-                n = len(w.rows)
+            for w in texts_in(batch.column(1)):
                 shingles, owner = shingle_sets(w, words)
-                sketch = _sketches(shingles, owner, n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_ids(shingles, owner, n)), _lists(shingles, owner, n),
-                     *[pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(SKETCH_WORDS)]],
-                    ["set_id", "shingles", *[f"s{k}" for k in range(SKETCH_WORDS)]])
+                    [batch.column(0).slice(w.rows.start, len(w.rows)), _lists(shingles, owner, len(w.rows))],
+                    ["id", "shingles"])
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,57 +225,59 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             values = lambda x: x.flatten().to_numpy().view(np.uint64)
             keys, of = bands.keys(values(sets), owner, n, (values(costly), holder))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(ids.to_numpy()[of])], ["key", "set_id"])
-
-    nodes = saved(texts.mapInArrow(describe, f"id {id_type}, n_shingles long, set_id long"), "ngram-nodes")
-    members = saved(_per_group(texts.select("text").mapInArrow(place, "key long, set_id long"))
-                    .dropDuplicates(["key", "set_id"]), "ngram-keys")
-
-    # The sets that may match others, each under the smallest id that has it.
-    first = (nodes.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id")
-             .agg(F.min("id").alias("node"), F.first("n_shingles").alias("n")))
-    chosen = members.select("set_id").distinct().join(first, "set_id")
-    bits = ", ".join(f"s{k} long" for k in range(SKETCH_WORDS))
-    sets = saved(texts.join(chosen.select(F.col("node").alias("id")), "id", "left_semi").select("text")
-                 .mapInArrow(collect, f"set_id long, shingles array<long>, {bits}")
-                 .dropDuplicates(["set_id"]).join(chosen, "set_id"), "ngram-sets")
-
-    costly = (members.where(F.col("group_rows") > costly_group).groupBy("set_id")
+                [pa.array(keys.view(np.int64)), ids.take(pa.array(of))], ["key", "node"])
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """``id, shingles`` of some documents; a repeated id may give several rows."""
+        return with_ids(texts, ids).mapInArrow(collect, f"id {id_type}, shingles array<long>")
+
+    nodes = saved(texts.mapInArrow(
+        describe, f"id {id_type}, n_shingles long, set_id long, sketch array<long>"), "ngram-nodes")
+    # Equal sets stand under the smallest id that has them.
+    first = nodes.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"))
+    keys = _per_group(texts.select("text").mapInArrow(place, "key long, set_id long"))
+    members = saved(keys.dropDuplicates(["key", "set_id"]).join(first, "set_id")
+                    .select("key", "node", "group_rows"), "ngram-keys")
+
+    costly = (members.where(F.col("group_rows") > costly_group).groupBy(F.col("node").alias("id"))
               .agg(F.collect_list("key").alias("costly")))
-    closer = sets.select("set_id", "shingles").join(costly, "set_id").mapInArrow(
-        refine, "key long, set_id long")
-    groups = saved(members.where(F.col("group_rows") <= costly_group).select("key", "set_id")
-                   .unionByName(_per_group(closer).select("key", "set_id").distinct())
-                   .join(sets.drop("shingles"), "set_id").drop("set_id"), "ngram-groups")
+    closer = sets_of(costly.select("id")).join(costly, "id").select("id", "shingles", "costly").mapInArrow(
+        refine, f"key long, node {id_type}")
+    groups = saved(members.where(F.col("group_rows") <= costly_group).select("key", "node")
+                   .unionByName(closer.distinct()), "ngram-groups")
 
     def links(pairs: DataFrame) -> DataFrame:
-        one, two = (sets.select(F.col("node").alias(x), F.col("shingles").alias("set_" + x)) for x in "ab")
+        """The pairs that are similar enough: first by sketches, then by whole sets."""
+        size = lambda x: F.col("n_" + x)
+        one, two = (nodes.join(first, (F.col("id") == F.col("node")) & (nodes.set_id == first.set_id), "left_semi")
+                    .select(F.col("id").alias(x), F.col("n_shingles").alias("n_" + x),
+                            F.col("sketch").alias("sketch_" + x)) for x in "ab")
+        total = size("a") + size("b")
+        close = saved(pairs.distinct().join(one, "a").join(two, "b").where(
+            (100 * F.least(size("a"), size("b")) >= percent * F.greatest(size("a"), size("b"))))
+            .where((100 + percent) * _sketch_distance("sketch_a", "sketch_b") <= (100 - percent) * total)
+            .select("a", "b"), "ngram-pairs")
+        sets = saved(sets_of(close.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "ngram-sets")
+        left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias("set_" + x)) for x in "ab")
         shared = F.size(F.array_intersect("set_a", "set_b"))
-        return pairs.distinct().join(one, "a").join(two, "b").where(
-            _alike(percent, shared, F.size("set_a"), F.size("set_b"))).select("a", "b")
-
-    def possible(x: str, y: str) -> Column:
-        differ = sum((F.bit_count(F.col(f"{x}.s{k}").bitwiseXOR(F.col(f"{y}.s{k}")))
-                      for k in range(SKETCH_WORDS)), F.lit(0))
-        total = F.col(f"{x}.n") + F.col(f"{y}.n")
-        return (100 + percent) * differ <= (100 - percent) * total
+        return close.join(left, "a").join(right, "b").where(
+            (100 + percent) * shared >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
 
     # Each group first meets at its smallest document. That joins most copies;
     # what it leaves apart is then compared with the rest of its group.
-    heads = groups.groupBy("key").agg(F.min_by(F.struct("node", "n", *[f"s{k}" for k in range(SKETCH_WORDS)]),
-                                               "node").alias("h")).select("key", "h.*")
-    stars = saved(links(groups.alias("x").join(heads.alias("y"), "key")
-                        .where((F.col("x.node") != F.col("y.node")) & possible("x", "y"))
-                        .select(F.col("y.node").alias("a"), F.col("x.node").alias("b"))), "ngram-links")
+    heads = groups.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
+    stars = saved(links(groups.join(heads, "key").where("node > a").select("a", F.col("node").alias("b"))),
+                  "ngram-links")
     joined = component_labels(stars)
     placed = groups.join(joined.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
-    main = placed.groupBy("key").agg(F.min_by("label", "node").alias("main"), F.min("label").alias("low"),
-                                     F.max("label").alias("high")).where("low <> high").select("key", "main")
-    open_groups = placed.join(main, "key")
+    main = placed.groupBy("key").agg(F.min_by("label", "node").alias("main"), F.min("node").alias("head"),
+                                     F.min("label").alias("low"), F.max("label").alias("high"))
+    open_groups = placed.join(main.where("low < high").select("key", "main", "head"), "key")
     apart = open_groups.where("label <> main")
-    across = apart.alias("x").join(open_groups.alias("y"), (F.col("x.key") == F.col("y.key"))
-                                   & (F.col("x.label") != F.col("y.label")) & possible("x", "y"))
+    across = apart.alias("x").join(
+        open_groups.where("node <> head").alias("y"),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")))
     more = links(across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     labels = component_labels(stars.unionByName(more))
     parts = first.join(labels.withColumnRenamed("id", "node"), "node", "left").select(

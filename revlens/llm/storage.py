@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revlens.session import scratch_path
 
+#: Ids that are sent whole to every task; a longer list is joined by a shuffle.
+MAX_SENT_IDS = 1_000_000
+
 
 def saved(df: DataFrame, kind: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
@@ -16,3 +20,13 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     path = scratch_path(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of a wide table whose ids are in a list (``left_semi``) or not (``left_anti``).
+
+    ``ids`` has one integer column named like the one to match. A counted short
+    list goes to the rows, so that the wide table isn't shuffled.
+    """
+    few = ids.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS
+    return df.join(F.broadcast(ids) if few else ids, ids.columns, how)

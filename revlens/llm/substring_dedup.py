@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.storage import saved
+from revlens.llm.storage import saved, with_ids
 from revlens.llm.words import STEPS, Words, mixed, span_names, texts_in
 
 ROUNDS = 2
@@ -123,6 +123,29 @@ def _member(keys: np.ndarray, text: np.ndarray, lists: pa.Array, rows: range) ->
     return listed[np.minimum(np.searchsorted(listed, wanted), len(listed) - 1)] == wanted
 
 
+def _postings(ids: np.ndarray, keys: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Rows ``_id, later, shared, spread, <keys>`` for keys found in some documents.
+
+    Of the documents of a batch with an equal key, only the one with the
+    smallest id has to meet the rest of the corpus under that key. The others
+    are known to be ``later`` ones and get ``spread`` values, so that a key in
+    very many documents doesn't bring all their rows to one task; the first of
+    them is marked ``shared``.
+    """
+    order = np.lexsort((ids, *keys.values()))
+    same = np.zeros(len(ids), bool)
+    same[1:] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys.values()])
+    begin = np.maximum.accumulate(np.where(same, 0, np.arange(len(ids))))
+    ids = ids[order]
+    later = ids > ids[begin]
+    shared = np.zeros(len(ids), bool)
+    shared[begin[later]] = True
+    spread = np.where(later, 1 + (mixed(ids.astype(np.uint64), 75) >> np.uint64(54)).astype(np.int32), 0)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids), pa.array(later), pa.array(shared), pa.array(spread.astype(np.int32)),
+         *[pa.array(k[order].view(np.int64)) for k in keys.values()]], ["_id", "later", "shared", "spread", *keys])
+
+
 def _cover(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
     steps = np.bincount(start, minlength=n + 1) - np.bincount(end, minlength=n + 1)
     return np.cumsum(steps[:n]) > 0
@@ -155,16 +178,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, found = batch.column(0).to_numpy(), []
             for w in texts_in(batch.column(1)):
-                _, _, name = found = parse.anchors(w, w.names())
-                text = w.text_of[found[0]]
+                first, _, name = parse.anchors(w, w.names())
+                text = w.text_of[first]
                 _, once = np.unique(name ^ mixed(text.astype(np.uint64), 72), return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[once] + w.rows.start)),
-                     pa.array(name[once].view(np.int64))], ["_id", "anchor"])
+                found.append((ids[text[once] + w.rows.start], name[once]))
+            if found:
+                owner, name = map(np.concatenate, zip(*found))
+                yield _postings(owner, {"anchor": name})
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, found = batch.column(0).to_numpy(), []
             for w in texts_in(batch.column(1)):
                 names, text = w.names(), w.text_of
                 first, end, name = parse.anchors(w, names)
@@ -176,40 +202,62 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 _, once = np.unique(one[at] ^ mixed(text[at].astype(np.uint64), 73), return_index=True)
                 at = at[once]
                 two = span_names(mixed(names, 74), at, at + window)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text[at] + w.rows.start)),
-                     pa.array(one[at].view(np.int64)), pa.array(two.view(np.int64))], ["_id", "one", "two"])
+                found.append((ids[text[at] + w.rows.start], one[at], two))
+            if found:
+                owner, one, two = map(np.concatenate, zip(*found))
+                yield _postings(owner, {"one": one, "two": two})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column, lists = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
+            column, copies, lists = batch.columns[-3:]
             for w in texts_in(column):
                 part = batch.slice(w.rows.start, len(w.rows))
-                gone = np.zeros(len(w.start), bool)
+                copied = copies.slice(w.rows.start, len(w.rows)).to_numpy(zero_copy_only=False)
+                gone = np.repeat(copied & (w.counts >= window), w.counts)
                 if lists.slice(w.rows.start, len(w.rows)).null_count < len(w.rows):
                     whole, one = parse.windows(w, w.names())
                     at = np.flatnonzero(whole)
                     at = at[_member(one[at], w.text_of[at], lists, w.rows)]
-                    gone = _cover(at, at + window, len(gone))
-                text = part.column(part.num_columns - 2)
+                    gone |= _cover(at, at + window, len(gone))
+                text = part.column(part.num_columns - 3)
                 if gone.any():
                     text = pa.compute.if_else(text.is_valid(), _without(w, gone), text)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-2], text, pa.array(w.counts), pa.array(w.per_text(gone, w.word_at))],
-                    [*part.schema.names[:-2], "_text", "_words", "_removed"])
-
-    anchors = saved(texts.where("_id IS NOT NULL").mapInArrow(post, f"_id {id_type}, anchor long"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("_id").alias("low"), F.max("_id").alias("high")).where("low < high")
-    hints = anchors.join(shared, "anchor").groupBy("_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = saved(texts.join(hints, "_id").select("_id", "_text", "anchors")
-                    .mapInArrow(near, f"_id {id_type}, one long, two long"), "windows")
-    earliest = windows.groupBy("one", "two").agg(F.min("_id").alias("low"), F.max("_id").alias("high")).where("low < high")
-    later = (windows.join(earliest, ["one", "two"]).where("_id > low")
-             .groupBy("_id").agg(F.collect_set("one").alias("_known")))
+                    [*part.columns[:-3], text, pa.array(w.counts), pa.array(w.per_text(gone, w.word_at))],
+                    [*part.schema.names[:-3], "_text", "_words", "_removed"])
+
+    # A copy of a whole text needs no search: all its windows come earlier.
+    digests = saved(texts.where("_id IS NOT NULL AND _text IS NOT NULL").select("_id", F.md5("_text").alias("same")),
+                    "digests")
+    copies = digests.join(digests.groupBy("same").agg(F.min("_id").alias("low"), F.max("_id").alias("high"))
+                          .where("low < high"), "same").where("_id > low").select("_id").distinct()
+    once = digests.groupBy("_id").count().where("count = 1").select("_id")
+    copies = saved(copies.join(once, "_id"), "copies")
+    searched = with_ids(texts.where("_id IS NOT NULL"), copies, "left_anti")
+
+    def meet(postings: DataFrame, *keys: str) -> DataFrame:
+        """Add the smallest and largest id among the rows with equal keys."""
+        group = Window.partitionBy(*keys, "spread")
+        return postings.select("*", F.min("_id").over(group).alias("low"), F.max("_id").over(group).alias("high"))
+
+    posting = f"_id {id_type}, later boolean, shared boolean, spread int"
+    hints = saved(meet(searched.mapInArrow(post, f"{posting}, anchor long"), "anchor")
+                  .where("later OR low < high OR shared")
+                  .groupBy("_id").agg(F.collect_set("anchor").alias("anchors")), "hints")
+    windows = with_ids(searched, hints.select("_id")).join(hints, "_id").select("_id", "_text", "anchors").mapInArrow(
+        near, f"{posting}, one long, two long")
+    known = saved(meet(windows, "one", "two").where("later OR _id > low")
+                  .groupBy("_id").agg(F.collect_set("one").alias("_known"))
+                  .select("_id", F.lit(False).alias("_copy"), "_known")
+                  .unionByName(copies.select("_id", F.lit(True).alias("_copy")), allowMissingColumns=True), "known")
+
     others = [c for c in docs.columns if c != text_col]
     plain = docs.select(*[docs[c].alias(f"c{k}") for k, c in enumerate(others)],
                         docs[id_col].alias("_id"), docs[text_col].alias("_text"))
-    given = plain.join(later, "_id", "left").select(*[f"c{k}" for k in range(len(others))], "_text", "_known")
+    columns = [f"c{k}" for k in range(len(others))] + ["_text", "_copy", "_known"]
+    given = (with_ids(plain, known.select("_id")).join(known, "_id").select(*columns)
+             .unionByName(with_ids(plain, known.select("_id"), "left_anti").select(
+                 *columns[:-2], F.lit(False).alias("_copy"), F.lit(None).cast("array<long>").alias("_known"))))
     fields = ", ".join(f"c{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(others))
     done = given.mapInArrow(cut, f"{fields}, _text string, _words long, _removed long")
     back = {c: F.col(f"c{k}").alias(c) for k, c in enumerate(others)} | {text_col: F.col("_text").alias(text_col)}
