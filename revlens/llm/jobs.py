@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import ngram_join, quality_rules, substring_dedup
+from revlens.llm import (
+    lm_scoring,
+    ngram_join,
+    piece_encoding,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+)
+from revlens.llm.storage import with_ids
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -39,3 +48,39 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeated_passages(docs)
     words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", sha256(words).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of each document, and digests of its ids and of the text they decode to."""
+    encoded = piece_encoding.encode_texts(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return piece_encoding.decode_ids(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        sha256(F.col("text")).alias("decoded_sha256"))
+
+
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document; a quarter of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    insults = toxicity.learn_insults(toxicity.labelled_texts(docs, labels))
+    return toxicity.score_toxicity(docs, insults).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weakly supervised classifier's verdict on each document."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return quality_classifier.classify_quality(docs).drop("text")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document reads like those labelled good rather than like all documents."""
+    good = table(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    docs = with_ids(table(spark, base_dir, "documents").select("doc_id", "text"),
+                    good.withColumn("good", F.lit(True)), "left")
+    return lm_scoring.cross_entropy_difference(docs, "good")

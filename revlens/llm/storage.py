@@ -22,11 +22,12 @@ def saved(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows of a wide table whose ids are in a list (``left_semi``) or not (``left_anti``).
+def with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi", on: str | None = None) -> DataFrame:
+    """Join a wide table with a narrow list of ids by an equally named column.
 
-    ``ids`` has one integer column named like the one to match. A counted short
-    list goes to the rows, so that the wide table isn't shuffled.
+    ``left_semi`` keeps the rows in the list, ``left_anti`` the others, ``left``
+    adds the list's few other columns. A counted short list goes to the rows,
+    so that the wide table isn't shuffled.
     """
     few = ids.limit(MAX_SENT_IDS + 1).count() <= MAX_SENT_IDS
-    return df.join(F.broadcast(ids) if few else ids, ids.columns, how)
+    return df.join(F.broadcast(ids) if few else ids, on or ids.columns[0], how)
