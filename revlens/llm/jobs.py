@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from revlens.llm import (
     lm_scoring,
+    mixing,
     ngram_join,
     piece_encoding,
     quality_classifier,
     quality_rules,
     substring_dedup,
     toxicity,
+    warc,
 )
-from revlens.llm.storage import with_ids
+from revlens.llm.storage import saved, with_ids
+from revlens.session import scratch_path
 
+#: Share of the words that each language gets in the training mix.
+LANGUAGE_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -84,3 +89,20 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = with_ids(table(spark, base_dir, "documents").select("doc_id", "text"),
                     good.withColumn("good", F.lit(True)), "left")
     return lm_scoring.cross_entropy_difference(docs, "good")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages, and list the records as a reader of the archives finds them."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(table(spark, base_dir, "pages"), path)
+    number = lambda name: F.regexp_extract(name, f"^{warc.RECORD}(-?[0-9]+)$", 1).try_cast("long")
+    records = warc.read_archives(spark, path)
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          number("refers_to").alias("refers_to"), "problem")
+
+
+def mixing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to use each document so that the languages' words meet their target weights."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    described = saved(mixing.describe_texts(docs).drop("text"), "letters")
+    return mixing.mix_to_targets(described, described, LANGUAGE_TARGETS).drop("letters", "lang")
