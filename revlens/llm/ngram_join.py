@@ -18,6 +18,8 @@ sets would differ in H + 1 shingles at least.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -146,6 +148,13 @@ def _sketches(shingles: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(base, bits.sum()) // 64, pa.int32()), pa.array(longs))
 
 
+def _marks(shingles: np.ndarray, owner: np.ndarray, n: int) -> list[pa.Array]:
+    """The same kind of sketch with 256 bits for any set, as columns m0 to m3."""
+    bit = (mixed(shingles, 23) >> np.uint64(56)).astype(np.int64)
+    odd = (np.bincount(owner * 256 + bit, minlength=n * 256) & 1).astype(np.uint8)
+    return [pa.array(np.ascontiguousarray(x)) for x in np.packbits(odd).view(np.int64).reshape(n, 4).T]
+
+
 def _sketch_distance(a: str, b: str) -> Column:
     """In how many bits two sketches differ, the longer one folded to the length of the other."""
     def folded(x: str, y: str) -> Column:
@@ -187,6 +196,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
+    marks = [f"m{k}" for k in range(4)]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in texts_in(batch.column(1)):
@@ -194,8 +205,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 shingles, owner = shingle_sets(w, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(w.rows.start, n), pa.array(np.bincount(owner, minlength=n)),
-                     pa.array(_set_ids(shingles, owner, n)), _sketches(shingles, owner, n)],
-                    ["id", "n_shingles", "set_id", "sketch"])
+                     pa.array(_set_ids(shingles, owner, n)), _sketches(shingles, owner, n), *_marks(shingles, owner, n)],
+                    ["id", "n_shingles", "set_id", "sketch", *marks])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +243,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return with_ids(texts, ids).mapInArrow(collect, f"id {id_type}, shingles array<long>")
 
     nodes = saved(texts.mapInArrow(
-        describe, f"id {id_type}, n_shingles long, set_id long, sketch array<long>"), "ngram-nodes")
+        describe, f"id {id_type}, n_shingles long, set_id long, sketch array<long>, "
+        + ", ".join(m + " long" for m in marks)), "ngram-nodes")
     # Equal sets stand under the smallest id that has them.
     first = nodes.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"))
     keys = _per_group(texts.select("text").mapInArrow(place, "key long, set_id long"))
@@ -273,11 +285,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "label", F.coalesce("label", "node"))
     main = placed.groupBy("key").agg(F.min_by("label", "node").alias("main"), F.min("node").alias("head"),
                                      F.min("label").alias("low"), F.max("label").alias("high"))
-    open_groups = placed.join(main.where("low < high").select("key", "main", "head"), "key")
+    traits = nodes.dropna(subset=["id"]).join(first, "set_id").where("id = node").dropDuplicates(["node", "set_id"]).select(
+        "node", F.col("n_shingles").alias("n"), *marks)
+    open_groups = saved(placed.join(main.where("low < high").select("key", "main", "head"), "key").join(traits, "node"),
+                        "ngram-open")
     apart = open_groups.where("label <> main")
+    differ = reduce(add, [F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in marks])
     across = apart.alias("x").join(
         open_groups.where("node <> head").alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")))
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
     more = links(across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
     labels = component_labels(stars.unionByName(more))
     parts = first.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
