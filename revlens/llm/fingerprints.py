@@ -86,7 +86,7 @@ def fingerprint(text: Column) -> Column:
                 lambda sofar, v: F.shiftleft(sofar, BITS).bitwiseOR(v))))
 
     bins = _let(_smallest(_shingles(F.coalesce(text, F.lit("")))), densified)
-    return F.coalesce(_let(bins, packed), F.array().cast("array<bigint>"))
+    return F.coalesce(_let(bins, lambda b: F.when(b.isNotNull(), packed(b))), F.array().cast("array<bigint>"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -37,9 +37,9 @@ def _repeated_lines(w: Words) -> np.ndarray:
     breaks = np.flatnonzero(w.data == 10)
     start = np.union1d(w.text_at[:-1], breaks + 1)
     start = start[start < len(w.data)]
-    end = np.append(start[1:], len(w.data))
+    end = np.append(start[1:], len(w.data))[:len(start)]
     # A line ends before its line break; texts that end without one keep their last byte.
-    end = end - ((w.data[end - 1] == 10) if len(end) else 0)
+    end = end - (w.data[end - 1] == 10)
     seen = np.concatenate(([0], np.cumsum(~SPACE[w.data])))
     full = seen[end] > seen[start]
     start, end = start[full], end[full]
