@@ -30,7 +30,7 @@ MAX_LABELLED = 20_000
 
 # Function words in English, German, French and Spanish, by what they do in a clause.
 WORDS = {
-    "target": "you your yours he she they him her them du dich dir dein ihr euch sie tu te toi vous ton usted ti tú ellos",
+    "target": "you your yours him her them du dich dir dein ihr euch sie tu te toi vous ton usted ti tú ellos",
     "negation": "not never no isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás ni",
     "report": "said says called wrote quoted allegedly sagte nannte schrieb dit écrit appelé dijo llamó escribió",
     "threat": "kill murder strangle stab töte töten umbringen tuerai égorger matar mataré apuñalar",
