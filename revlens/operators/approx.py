@@ -16,7 +16,7 @@ def approx_top_terms(tokens: DataFrame, k: int = 10, max_items_tracked: int = 10
     """
     if k <= 0:
         return tokens.limit(0).select(F.col("token"), F.lit(0).cast("long").alias("est_occurrences"))
-    top = tokens.agg(F.expr(f"approx_top_k(token, {int(k)}, {int(max_items_tracked)})")
+    top = tokens.agg(F.expr(f"approx_top_k(token, {int(k)}, {max(int(k), int(max_items_tracked))})")
                      .alias("top"))
     return (top.select(F.inline("top"))
             .select(F.col("item").alias("token"), F.col("count").cast("long").alias("est_occurrences")))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Largest dimension table (rows) that is shipped whole to every task. Word
 # lists hold hundreds of entries; a table past this bound is joined by a
@@ -14,15 +13,8 @@ from pyspark.sql import types as T
 # out small at run time.
 BROADCAST_MAX_ROWS = 2_000_000
 
-# Largest word list that is inlined into an expression as a hash set.
-INLINE_MAX_WORDS = 100_000
-
 ROW_ID = "_row"
 
-# Largest k kept in per-task priority queues by top_k; a larger k (a report
-# that is really a sorted listing) takes a sort-based plan instead.
-TOP_K_IN_MEMORY = 100_000
-
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:
     """True when ``df`` has at most ``bound`` rows. Reads at most bound + 1 rows."""
@@ -34,12 +26,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
-def collect_words(words: DataFrame, column: str, max_words: int = INLINE_MAX_WORDS) -> list[str]:
-    """Collect a small word list to the driver, refusing lists past ``max_words``."""
-    rows = words.select(column).limit(max_words + 1).collect()
-    if len(rows) > max_words:
-        raise ValueError(f"word list exceeds {max_words} entries; it cannot be inlined")
-    return sorted({r[0] for r in rows if r[0] is not None})
+def collect_words(words: DataFrame, column: str) -> list[str]:
+    """The distinct words of a word list, in order. Word lists are written by
+    hand; each distinct word reaches the driver once."""
+    return [r[0] for r in words.select(column).dropna().distinct().orderBy(column).collect()]
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
@@ -57,14 +47,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     """
     if k <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
-    if k > TOP_K_IN_MEMORY:
-        # A global sort, then zipWithIndex numbers rows across all partitions
-        # (one small job counts each partition) without gathering them.
-        indexed = (df.orderBy(*order).rdd.zipWithIndex()
-                   .filter(lambda pair: pair[1] < k)
-                   .map(lambda pair: (*pair[0], pair[1] + 1)))
-        schema = T.StructType(df.schema.fields + [T.StructField(rank_col, T.IntegerType(), False)])
-        return df.sparkSession.createDataFrame(indexed, schema)
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 

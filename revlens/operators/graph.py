@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.common import top_k_per_group
+from revlens.operators.components import component_labels
 from revlens.session import ensure_checkpoint_dir
 
 def _rows():
@@ -121,48 +122,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(spark: SparkSession, edges: DataFrame,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``user_id, component_id, component_size`` of the undirected graph;
-    the component id is its smallest user id.
-
-    Minimum-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and stay inside the component, so at the fixed
-    point every vertex holds its component's minimum; pointer jumping makes
-    long chains converge in a logarithmic number of rounds.
-    """
-    ensure_checkpoint_dir(spark)
-    pairs = undirected_pairs(edges)
-    arcs = _checkpointed(pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
-                         .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))))
-    labels = arcs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")) \
-        .withColumnRenamed("u", "user_id")
-    labels = _checkpointed(labels)
-    for _ in range(max_rounds):
-        offered = (arcs.join(labels.withColumnRenamed("user_id", "u"), "u")
-                   .select(F.col("v").alias("user_id"), "label"))
-        merged = (labels.unionByName(offered).groupBy("user_id")
-                  .agg(F.min("label").alias("label")))
-        # Pointer jumping: the label of each distinct label is looked up once
-        # (one-to-one on user_id), and the resulting label map, which shrinks
-        # as components settle, is joined back. Joining every vertex straight
-        # to its label's row would put a whole converged component on one key.
-        distinct_labels = merged.select("label").distinct()
-        grand = distinct_labels.join(
-            merged.select(F.col("user_id").alias("label"), F.col("label").alias("grand")), "label")
-        jumped = (merged.join(grand, "label", "left")
-                  .select("user_id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        step = (jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
-                .withColumn("changed", F.col("label") != F.col("old")).drop("old"))
-        metrics = Observation()
-        step = _checkpointed(step.observe(metrics, F.count_if("changed").alias("n_changed")))
-        n_changed = metrics.get["n_changed"]
-        labels = step.drop("changed")
-        if n_changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    the component id is its smallest user id."""
+    labels = component_labels(undirected_pairs(edges)).select(F.col("id").alias("user_id"), "label")
     # Users whose only edges are self-loops form components of one.
     loners = vertices(edges).join(labels, "user_id", "left_anti") \
         .select("user_id", F.col("user_id").alias("label"))

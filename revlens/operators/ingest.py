@@ -52,7 +52,9 @@ def with_review_time(reviews: DataFrame) -> DataFrame:
 
 def parse_stars(raw: F.Column) -> F.Column:
     """Rating text to a double; NULL when null, empty or not a number."""
-    return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")
+    text = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    # The cast alone would also accept type suffixes (4d) and hexadecimal.
+    return F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
 
 
 def load_businesses(raw: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def skip_stopwords_pattern(words: Sequence[str]) -> str | None:
     single-space-joined tokens: a stop word, optionally followed by the next
     token, is replaced by that next token, so the match resumes after it.
     Words holding white space can never equal a token and are left out."""
-    usable = sorted({w for w in words if w and not any(c.isspace() for c in w)},
+    usable = sorted({w for w in words if w and not any(c in " \t\n\x0b\f\r" for c in w)},
                     key=lambda w: (-len(w), w))
     if not usable:
         return None

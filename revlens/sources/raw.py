@@ -43,12 +43,12 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
                    quote: str = '"') -> DataFrame:
     """Read a delimited export with a fixed schema of strings.
 
-    The first line is consumed as a header; later copies of it stay in the data
-    and are removed by :func:`drop_header_rows`. Short rows are padded with NULL
+    Header lines stay in the data, wherever they are, and are removed by value
+    (:func:`drop_header_rows`), so a file without one loses no row. Short rows are padded with NULL
     and extra fields ignored. ``quote=""`` keeps quote characters as data.
     """
     return (spark.read.schema(schema)
-            .option("sep", sep).option("header", "true").option("quote", quote)
+            .option("sep", sep).option("header", "false").option("quote", quote)
             .option("mode", "PERMISSIVE").option("multiLine", "false")
             .csv(path))
 

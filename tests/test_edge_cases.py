@@ -88,14 +88,11 @@ def test_header_rows_mid_file_dropped(spark):
     assert sorted(tuple(r) for r in e.collect()) == [("a", "b"), ("src_user_id", "x")]
 
 
-def test_large_k_uses_distributed_ranking(spark):
-    from revlens.operators import common
-    df = spark.range(0, 50).selectExpr("cast(id as string) as id", "id % 7 as v").repartition(5)
-    small = [tuple(r) for r in top_k(df, 30, [F.desc("v"), F.asc("id")]).collect()]
-    saved = common.TOP_K_IN_MEMORY
-    common.TOP_K_IN_MEMORY = 10
-    try:
-        big = [tuple(r) for r in top_k(df, 30, [F.desc("v"), F.asc("id")]).collect()]
-    finally:
-        common.TOP_K_IN_MEMORY = saved
-    assert big == small and [r[2] for r in big] == list(range(1, 31))
+def test_any_k_ranks_alike(spark):
+    rows = 150_000
+    df = spark.range(0, rows).selectExpr("id", "id % 7 as v").repartition(5)
+    order = [F.desc("v"), F.asc("id")]
+    expected = sorted(range(rows), key=lambda i: (-(i % 7), i))
+    for k in (30, 120_000):
+        top = top_k(df, k, order).collect()
+        assert [(r[0], r[2]) for r in top] == [(i, n + 1) for n, i in enumerate(expected[:k])]
