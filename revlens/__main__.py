@@ -1,11 +1,11 @@
 """Command line: run one named job over a folder of raw tables and save it.
 
-    python -m revlens top_businesses_by_sentiment --input DIR --output OUT --k 10
+    python -m revlens top_businesses_by_sentiment --input DIR --output OUT --k 10 --format csv
     spark-submit -m revlens ... (or spark-submit revlens/__main__.py ...)
 
-Small reports are saved as one CSV file with a header and the run fails if
-the output exists; ``--format parquet`` saves a table instead (for large
-results such as the cleaned reviews). ``quarantine_bad_reviews`` saves both
+Results are saved as Parquet tables; ``--format csv`` saves a small report as
+one CSV file with a header instead. The run fails if the output exists. The
+input folder holds Parquet tables or the delimited exports. ``quarantine_bad_reviews`` saves both
 the clean table (``OUT/clean``) and the quarantine (``OUT/quarantine``).
 """
 
@@ -33,10 +33,10 @@ def _job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="revlens", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, e.g. top_businesses_by_sentiment")
-    parser.add_argument("--input", required=True, help="folder of raw Parquet tables")
+    parser.add_argument("--input", required=True, help="folder of raw tables")
     parser.add_argument("--output", required=True, help="output path; must not exist")
     parser.add_argument("--k", type=int, help="size of top-k results")
-    parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    parser.add_argument("--format", choices=("csv", "parquet"), default="parquet")
     parser.add_argument("--master", help="Spark master; default: from spark-submit")
     args = parser.parse_args(argv)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.stats import ols_fit
 from revlens.functions.text import city_key, nfc
 from revlens.functions.timefmt import utc_year
 from revlens.operators.common import top_k_per_group
@@ -39,15 +40,15 @@ def mean_rating_by_normalized_city(businesses: DataFrame) -> DataFrame:
     """``city_key, n_businesses, avg_stars`` with case, edge white space and
     Unicode composition ignored. Each business counts once.
 
-    Composition (NFC) needs Python, so it runs once per distinct city string,
-    and the small key table is joined back.
+    Composition (NFC) needs Python, so businesses are first summed per exact
+    city text and only those few rows are composed and merged.
     """
     once = distinct_businesses(businesses).filter(F.col("city").isNotNull())
-    keys = (once.select("city").distinct()
-            .select("city", city_key(nfc(F.col("city"))).alias("city_key")))
-    keyed = once.join(keys, "city").filter(F.col("city_key") != "")
-    return keyed.groupBy("city_key").agg(F.count_distinct("business_id").alias("n_businesses"),
-                                         F.avg("stars").alias("avg_stars"))
+    exact = once.groupBy("city").agg(_rows().alias("n"), F.sum("stars").alias("stars"),
+                                     F.count("stars").alias("n_rated"))
+    keyed = exact.withColumn("city_key", city_key(nfc(F.col("city")))).filter(F.col("city_key") != "")
+    return keyed.groupBy("city_key").agg(F.sum("n").alias("n_businesses"),
+                                         F.try_divide(F.sum("stars"), F.sum("n_rated")).alias("avg_stars"))
 
 
 def city_sentiment(polarity: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -95,6 +96,24 @@ def business_mean_polarity(polarity: DataFrame, businesses: DataFrame) -> DataFr
     return per_business.join(rated, "business_id")
 
 
+def city_rating_gap(polarity: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``city, n_businesses, avg_stars, implied_stars, gap``: where listings are
+    better (gap above 0) or worse than the reviews imply.
+
+    One line of rating against mean review polarity is fitted over all rated
+    businesses with reviews; it turns a city's mean polarity into a rating.
+    Without a line (see :func:`ols_fit`) the last two columns are NULL.
+    """
+    rated = business_mean_polarity(polarity, businesses)
+    line = rated.agg(*ols_fit("mean_polarity", "stars")).select(F.struct("slope", "intercept")).scalar()
+    per_city = (rated.join(business_cities(businesses), "business_id").groupBy("city")
+                .agg(_rows().alias("n_businesses"), F.avg("stars").alias("avg_stars"),
+                     F.avg("mean_polarity").alias("p")).withColumn("line", line))
+    implied = F.col("line.intercept") + F.col("line.slope") * F.col("p")
+    return per_city.select("city", "n_businesses", "avg_stars", implied.alias("implied_stars"),
+                           (F.col("avg_stars") - implied).alias("gap"))
+
+
 def business_categories(raw_businesses: DataFrame) -> DataFrame:
     """``business_id, category`` once per listed business and category: the
     comma-separated ``categories`` split, trimmed of white space, empty pieces

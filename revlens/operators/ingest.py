@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import clean_base64, decode_clean_base64
 from revlens.functions.timefmt import parse_epoch_seconds
 from revlens.sources.raw import (
-    BUSINESS_COLUMNS, FRIENDSHIP_COLUMNS, REVIEW_COLUMNS, drop_header_rows,
+    BUSINESS_COLUMNS, FRIENDSHIP_COLUMNS, REVIEW_COLUMNS, data_rows_without, drop_header_rows,
 )
 
 
@@ -38,6 +38,13 @@ def load_reviews(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def load_review_facts(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of :func:`load_reviews` without ``text``, read without the bodies."""
+    return data_rows_without(raw, "review_text").select(
+        "review_id", "user_id", "business_id", *carry,
+        parse_epoch_seconds(F.col("review_date")).alias("reviewed_at"))
+
+
 def decode_reviews(reviews: DataFrame) -> DataFrame:
     """Add ``text``, the decoded ``review_text`` (see :func:`load_reviews`)."""
     staged = reviews.withColumn("_b64", clean_base64(F.col("review_text")))

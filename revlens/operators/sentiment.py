@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import STRIP_CHARS, tokenize
 from revlens.operators.common import (
-    ROW_ID, broadcast_if_small, collect_words, top_k, with_row_id,
+    ROW_ID, broadcast_if_small, collect_words, top_k, top_k_per_group, with_row_id,
 )
 
 IDS = ("review_id", "user_id", "business_id")
@@ -131,21 +131,35 @@ def review_polarity(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame
     """One row per review row: ids, ``polarity``, ``n_tokens``, ``n_matched``,
     plus the ``carry`` columns of the review row.
 
-    Repeated review rows stay separate: each row gets a unique id before its
-    tokens are exploded, and the per-token scores are summed back per id.
-    The sum is partial inside each task, so only one row per review crosses
-    the shuffle.
+    Tokens are scored inside their row, so no review crosses a shuffle and
+    repeated review rows stay separate.
     """
-    keep = (ROW_ID, *IDS, *carry)
-    tokens = scored_tokens(with_row_id(reviews), lexicon, stopwords, keep=keep, **text_options)
-    # The ids ride along as grouping keys (constant within a row id), which
-    # keeps the aggregation hash-based; string values in aggregation buffers
-    # would force a sort of every token row.
-    return (tokens.groupBy(ROW_ID, *IDS, *carry)
-            .agg(F.sum("points").alias("polarity"),
-                 F.count_if("is_token").alias("n_tokens"),
-                 F.count_if("is_match").alias("n_matched"))
-            .drop(ROW_ID))
+    tokens = review_tokens(reviews, stopwords, keep=(*IDS, *carry), **text_options)
+    return score_tokens(tokens, lexicon)
+
+
+def _listed(words: Sequence[str]) -> str:
+    """Words as SQL strings; ``IN`` over many of them is a hash set."""
+    return ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
+
+
+def score_tokens(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``polarity``, ``n_tokens`` and ``n_matched`` without
+    aggregation, which also suits streams. Only tokens that are terms are looked
+    up further, in one set of terms for each score."""
+    terms: dict[int, list[str]] = {}
+    for row in lexicon.orderBy("term").collect():
+        terms.setdefault(row["score"], []).append(row["term"])
+    every, points = "''", "0"
+    if terms:
+        every = _listed([t for same in terms.values() for t in same])
+        points = "CASE " + " ".join(f"WHEN t IN ({_listed(same)}) THEN {n}" for n, same in terms.items()) + " END"
+    found = tokenized.withColumn("_found", F.expr(f"filter(tokens, t -> t IN ({every}))"))
+    scored = F.expr(f"aggregate(_found, 0L, (total, t) -> total + CAST({points} AS BIGINT))")
+    size = lambda c: F.coalesce(F.size(c), F.lit(0)).cast("long")
+    return found.select(*[c for c in tokenized.columns if c != "tokens"],
+                        F.coalesce(scored, F.lit(0).cast("long")).alias("polarity"),
+                        size("tokens").alias("n_tokens"), size("_found").alias("n_matched"))
 
 
 def business_scores(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
@@ -210,6 +224,24 @@ def top_terms(counts: DataFrame, k: int = 10, unscored_only: bool = False) -> Da
                  [F.desc("n_occurrences"), F.asc("token")])
 
 
+def business_keywords(tokenized: DataFrame, k: int = 10) -> DataFrame:
+    """``business_id, token, n_uses, n_businesses, weight, rank``: the ``k``
+    tokens of each business with the highest weight, ties by token.
+
+    The weight is the token's uses times the logarithm of the share of
+    businesses (those with tokens) that use it, inverted; tokens that all of
+    them use have none and are left out.
+    """
+    uses = (tokenized.select("business_id", F.explode("tokens").alias("token"))
+            .groupBy("business_id", "token").agg(F.count(F.lit(1)).alias("n_uses")))
+    spread = uses.groupBy("token").agg(F.count(F.lit(1)).alias("n_businesses"))
+    total = uses.agg(F.count_distinct("business_id").alias("n")).scalar()
+    weighed = uses.join(spread, "token").withColumn("total", total).withColumn(
+        "weight", F.round(F.col("n_uses") * F.log(F.col("total") / F.col("n_businesses")), 6))
+    ranked = top_k_per_group(weighed.filter("weight > 0"), ["business_id"], k, [F.desc("weight"), F.asc("token")])
+    return ranked.select("business_id", "token", "n_uses", "n_businesses", "weight", "rank")
+
+
 def lexicon_term_contributions(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
                                **text_options) -> DataFrame:
     """Per matched lexicon term: ``term, score, n_matches, n_reviews, total_score``."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import approx, cities, graph, ingest, lines, quality, reviews, sentiment
 from revlens.plans.tables import Tables
-from revlens.sources.raw import BUSINESS_COLUMNS, drop_header_rows, table_path
+from revlens.sources.raw import BUSINESS_COLUMNS, data_rows_without, drop_header_rows, table_path
 
 # Text options of the legacy tokenization, kept for comparison with earlier
 # results: ASCII-only lower-casing and stop-word removal that skips the word
@@ -53,7 +53,7 @@ def source_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data rows of the three exports, header rows excluded."""
     t = Tables(spark, base_dir)
     return reviews.table_row_counts(
-        reviews=drop_header_rows(t.raw("reviews")),
+        reviews=data_rows_without(t.raw("reviews"), "review_text"),
         businesses=drop_header_rows(t.raw("businesses")),
         friendships=drop_header_rows(t.raw("friendships")))
 
@@ -80,12 +80,12 @@ def duplicate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact number of distinct reviewers."""
-    return reviews.distinct_reviewers(Tables(spark, base_dir).reviews)
+    return reviews.distinct_reviewers(Tables(spark, base_dir).review_facts)
 
 
 def approx_distinct_reviewers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct reviewers (HyperLogLog++)."""
-    return reviews.approx_distinct_reviewers(Tables(spark, base_dir).reviews)
+    return reviews.approx_distinct_reviewers(Tables(spark, base_dir).review_facts)
 
 
 def mean_review_length(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,12 +100,12 @@ def approx_review_length_quantiles(spark: SparkSession, base_dir: str) -> DataFr
 
 def reviews_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews per UTC calendar year, ascending."""
-    return reviews.reviews_per_year(Tables(spark, base_dir).reviews)
+    return reviews.reviews_per_year(Tables(spark, base_dir).review_facts)
 
 
 def reviews_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews and reviewers per UTC calendar month."""
-    return reviews.reviews_per_month(Tables(spark, base_dir).reviews)
+    return reviews.reviews_per_month(Tables(spark, base_dir).review_facts)
 
 
 def review_length_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def review_length_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_time_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """Times of the first and the last review."""
-    return reviews.review_time_span(Tables(spark, base_dir).reviews)
+    return reviews.review_time_span(Tables(spark, base_dir).review_facts)
 
 
 def reviewer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def reviewer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reviewer_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last review, review and business counts per reviewer."""
-    return reviews.reviewer_activity_span(Tables(spark, base_dir).reviews)
+    return reviews.reviewer_activity_span(Tables(spark, base_dir).review_facts)
 
 
 def length_activity_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,18 +137,18 @@ def late_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review rows older than a row that comes before them in the export."""
     t = Tables(spark, base_dir)
     positioned = t.raw("reviews").select("*", "_metadata.file_path", "_metadata.row_index")
-    ordered = ingest.load_reviews(positioned, carry=("file_path", "row_index"))
+    ordered = ingest.load_review_facts(positioned, carry=("file_path", "row_index"))
     return reviews.late_reviews(ordered)
 
 
 def most_reviewed_businesses(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k businesses with the most review rows."""
-    return reviews.most_reviewed_businesses(Tables(spark, base_dir).reviews, k)
+    return reviews.most_reviewed_businesses(Tables(spark, base_dir).review_facts, k)
 
 
 def top_reviewers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k users with the most review rows."""
-    return reviews.top_reviewers(Tables(spark, base_dir).reviews, k)
+    return reviews.top_reviewers(Tables(spark, base_dir).review_facts, k)
 
 
 # --- cities --------------------------------------------------------------------------
@@ -167,13 +167,13 @@ def most_reviewed_businesses_per_city(spark: SparkSession, base_dir: str,
                                       k: int = 10) -> DataFrame:
     """The k most reviewed businesses of each city."""
     t = Tables(spark, base_dir)
-    return cities.most_reviewed_businesses_per_city(t.reviews, t.businesses, k)
+    return cities.most_reviewed_businesses_per_city(t.review_facts, t.businesses, k)
 
 
 def reviews_per_year_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews per city and UTC calendar year."""
     t = Tables(spark, base_dir)
-    return cities.reviews_per_year_by_city(t.reviews, t.businesses)
+    return cities.reviews_per_year_by_city(t.review_facts, t.businesses)
 
 
 # --- sentiment -----------------------------------------------------------------------
@@ -242,6 +242,13 @@ def city_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
                                  t.businesses)
 
 
+def city_rating_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean listed rating per city against the rating that its reviews imply."""
+    t = Tables(spark, base_dir)
+    return cities.city_rating_gap(sentiment.review_polarity(t.reviews, t.lexicon, t.stopwords),
+                                  t.businesses)
+
+
 def category_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Review count, business count, summed and mean polarity per business category."""
     t = Tables(spark, base_dir)
@@ -296,6 +303,12 @@ def top_unscored_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
                                unscored_only=True)
 
 
+def business_keywords(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set each business's reviews apart from the others'."""
+    t = Tables(spark, base_dir)
+    return sentiment.business_keywords(sentiment.review_tokens(t.reviews, t.stopwords), k)
+
+
 def approx_top_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k most frequent review tokens, estimated with a frequent-items sketch."""
     t = Tables(spark, base_dir)
@@ -369,7 +382,7 @@ def degree_activity_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     """Correlation over reviewers of out-degree and review count."""
     from revlens.functions.stats import pearson
     t = Tables(spark, base_dir)
-    per_user = t.reviews.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    per_user = t.review_facts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     joined = per_user.join(graph.out_degrees(t.friendships), "user_id", "left") \
         .select("n_reviews", F.coalesce("degree", F.lit(0)).alias("out_degree"))
     return joined.agg(F.count(F.lit(1)).alias("n_users"),
@@ -387,7 +400,7 @@ def friend_sentiment_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 def friend_co_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Friend pairs that both reviewed each business."""
     t = Tables(spark, base_dir)
-    return graph.friend_co_reviews(t.reviews, t.friendships)
+    return graph.friend_co_reviews(t.review_facts, t.friendships)
 
 
 def friendship_components(spark: SparkSession, base_dir: str) -> DataFrame:

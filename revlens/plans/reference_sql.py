@@ -289,6 +289,30 @@ FROM (SELECT *, count(*) OVER () >= 2 AND var_pop(stars) OVER () > 0
                AND var_pop(mean_polarity) OVER () > 0 AS ok FROM rated) r
 GROUP BY ok"""
 
+CITY_RATING_GAP = SENTIMENT.rstrip() + ",\n" + BUSINESS_ROWS + ",\n" + STARS_MEAN_POLARITY + """,
+line AS (
+  SELECT CASE WHEN ok THEN regr_slope(stars, mean_polarity) END AS slope,
+    CASE WHEN ok THEN regr_intercept(stars, mean_polarity) END AS intercept
+  FROM (SELECT *, count(*) OVER () >= 2 AND var_pop(stars) OVER () > 0
+                 AND var_pop(mean_polarity) OVER () > 0 AS ok FROM rated) r
+  GROUP BY ok)
+SELECT city, CAST(count(*) AS BIGINT) AS n_businesses, avg(r.stars) AS avg_stars,
+  any_value(intercept) + any_value(slope) * avg(mean_polarity) AS implied_stars,
+  avg(r.stars) - (any_value(intercept) + any_value(slope) * avg(mean_polarity)) AS gap
+FROM rated r JOIN listed USING (business_id), line WHERE city <> '' GROUP BY city"""
+
+BUSINESS_KEYWORDS = SENTIMENT.rstrip() + """,
+uses AS (
+  SELECT business_id, t AS token, CAST(count(*) AS BIGINT) AS n_uses
+  FROM kept JOIN tok USING (rid) GROUP BY business_id, t),
+weighed AS (
+  SELECT *, CAST(count(*) OVER (PARTITION BY token) AS BIGINT) AS n_businesses,
+    (SELECT count(DISTINCT business_id) FROM uses) AS n FROM uses),
+rounded AS (SELECT * EXCLUDE (n), round(n_uses * ln(n / n_businesses), 6) AS weight FROM weighed)
+SELECT business_id, token, n_uses, n_businesses, weight,
+  CAST(row_number() OVER (PARTITION BY business_id ORDER BY weight DESC, token) AS INTEGER) AS rank
+FROM rounded WHERE weight > 0 QUALIFY rank <= 10"""
+
 TERM_COUNTS = """terms AS (
   SELECT k.t AS token, CAST(count(*) AS BIGINT) AS n_occurrences,
     bool_or(lex.term IS NOT NULL) AS is_match

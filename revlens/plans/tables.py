@@ -27,9 +27,9 @@ class Tables:
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Spread a scan over all cores when its files give fewer splits than
-        the cluster has cores (a few large row groups). Large inputs already
-        have far more splits than cores and are left alone, so this never
-        adds a shuffle to a big scan."""
+        the cluster has cores (a few large row groups). Each core then moves
+        less than one split, which costs less than leaving cores idle while
+        texts are decoded."""
         try:
             cores = self.spark.sparkContext.defaultParallelism
             splits = df.rdd.getNumPartitions()
@@ -42,6 +42,11 @@ class Tables:
     def reviews(self) -> DataFrame:
         return ingest.load_reviews(self.spread(self.raw("reviews")))
 
+    @cached_property
+    def review_facts(self) -> DataFrame:
+        """Reviews without their texts, for queries that need none."""
+        return ingest.load_review_facts(self.raw("reviews"))
+
     @cached_property
     def businesses(self) -> DataFrame:
         return ingest.load_businesses(self.raw("businesses"))

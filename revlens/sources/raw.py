@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,9 @@ WORD_LINES_SCHEMA = T.StructType([T.StructField("line_no", T.LongType()),
 # Field separator of each delimited export: reviews and businesses are
 # tab-separated, the friendship edge list is comma-separated.
 DELIMITERS = {"reviews": "\t", "businesses": "\t", "friendships": ","}
+# What the delimited export of each table is called inside a folder of exports.
+EXPORT_FILES = {"reviews": "reviews.tsv", "businesses": "businesses.tsv", "friendships": "friendships.csv",
+                "lexicon": "lexicon.txt", "stopwords": "stopwords.txt"}
 SCHEMAS = {"reviews": REVIEWS_SCHEMA, "businesses": BUSINESSES_SCHEMA,
            "friendships": FRIENDSHIPS_SCHEMA, "lexicon": WORD_LINES_SCHEMA,
            "stopwords": WORD_LINES_SCHEMA}
@@ -66,8 +70,14 @@ def read_word_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` (reviews, businesses, friendships, lexicon or
-    stopwords) from a folder of Parquet tables, with its explicit schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    stopwords) from a folder, with its explicit schema: the Parquet table, or
+    the delimited export (see ``EXPORT_FILES``) where there is none."""
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_raw_delimited(spark, f"{base_dir.rstrip('/')}/{EXPORT_FILES[name]}", name)
 
 
 def read_raw_delimited(spark: SparkSession, path: str, name: str, quote: str = '"') -> DataFrame:
@@ -87,6 +97,19 @@ def drop_header_rows(df: DataFrame, columns: tuple[str, ...] | list[str] | None
     return df.filter(~is_header_row(tuple(columns or df.columns)))
 
 
+def data_rows_without(df: DataFrame, wide: str) -> DataFrame:
+    """The rows that are no header rows, without the column ``wide``.
+
+    Nearly all rows differ from the header in another column, so they are read
+    without it; only rows that don't are read again with it, and the statistics
+    of Parquet files let Spark skip the parts that hold none.
+    """
+    narrow = [c for c in df.columns if c != wide]
+    names = [c for c in narrow if c in REVIEW_COLUMNS]
+    alike = df.filter(is_header_row(names)).filter(~is_header_row([wide]))
+    return df.filter(~is_header_row(names)).select(*narrow).unionByName(alike.select(*narrow))
+
+
 def _read_export(spark: SparkSession, path: str, name: str, quote: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_result(df: DataFrame, path: str, single_file: bool = True,
@@ -10,11 +11,14 @@ def write_result(df: DataFrame, path: str, single_file: bool = True,
     """Save a result as CSV with a header; by default fail if ``path`` exists.
 
     ``single_file`` writes one part file, which suits the small reports the
-    queries produce (rankings, counts, statistics). Row order is kept: a
-    sorted result is coalesced, not reshuffled; ``order_by`` sorts the rows
-    inside each output file.
+    queries produce (rankings, counts, statistics). The rows are computed in
+    parallel and keep their order; ``order_by`` sorts the rows inside each
+    output file.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df
+    if single_file:
+        placed = df.withColumn("_place", F.monotonically_increasing_id())
+        out = placed.repartition(1).sortWithinPartitions("_place").drop("_place")
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.write.mode(mode).option("header", "true").csv(path)

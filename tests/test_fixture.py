@@ -62,6 +62,25 @@ def test_city_means(tables):
         ("Mesa", 2.0), ("Tempe", 3.75), ("tempe", 5.0)]
 
 
+def test_header_look_alike_is_data(spark):
+    """A row that differs from the header in its body only is data, also where bodies aren't read."""
+    header = fx.REVIEW_COLUMNS
+    alike = (*header[:3], "other", header[4])
+    raw = fx.raw_review_rows(spark, [header, alike, (*header[:3], None, header[4]), ("r", "u", "b", None, None)])
+    assert rows(ingest.load_review_facts(raw).select("review_id")) == [("r",), ("review_id",), ("review_id",)]
+
+
+def test_city_gap_and_keywords(tables):
+    """Means 3 (b1), -1.5 (b2), 0 (b3) and 2 (b4) against ratings 4.5, 3, 2 and 5."""
+    polarity = sentiment.review_polarity(tables["reviews"], tables["lexicon"], tables["stopwords"])
+    gaps = cities.city_rating_gap(polarity, tables["businesses"]).collect()
+    assert {r["city"]: r["n_businesses"] for r in gaps} == {"Mesa": 1, "Tempe": 2, "tempe": 1}
+    assert sum(r["gap"] * r["n_businesses"] for r in gaps) == pytest.approx(0)
+    words = sentiment.business_keywords(sentiment.review_tokens(tables["reviews"], tables["stopwords"]), 1)
+    assert [(r[0], r[1], r[2], r[3]) for r in words.orderBy("business_id").collect()] == [
+        ("b1", "food", 1, 1), ("b2", "bad", 2, 1), ("b4", "café", 2, 1)]
+
+
 def test_degrees(tables):
     e = tables["edges"]
     assert rows(graph.out_degrees(e)) == [("u1", 3), ("u2", 2), ("u3", 1), ("u4", 1)]
