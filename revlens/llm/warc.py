@@ -137,8 +137,11 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, da
     copied = (digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
               .where("first < last"))
     revisits = digests.join(copied, "digest").where("page_id > first").select("page_id", "digest", "first").distinct()
-    samples = [bytes(r[0]) for r in pages.where(F.length("payload").between(1, 65536))
-               .orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES).select("payload").toLocalIterator()]
+    # Only ids are ranked, so the payloads that travel don't grow with the number of tasks.
+    fitting = pages.where(F.length("payload").between(1, 65536) & F.col("page_id").isNotNull())
+    chosen = fitting.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
+    samples = [bytes(r[0]) for r in fitting.join(F.broadcast(chosen), "page_id", "left_semi")
+               .select("payload").limit(DICTIONARY_PAGES).collect()]
     dictionary = _trained([record(k, "", s, None, date) for k, s in enumerate(samples)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
