@@ -10,8 +10,7 @@ grows with the length of the text.
 
 Tokens of these models hold white space only at their start, so a text falls
 into parts (a word with the spaces before it) whose encodings are independent,
-and parts that recur are encoded once. Where no token joins letters with other
-characters, a part falls further into runs of either kind.
+and parts that recur are encoded once.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,11 +29,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Encoded parts and compared pairs that a task remembers.
-MAX_PARTS = 600_000
+MAX_PARTS = 300_000
 MAX_PAIRS = 600_000
 _PART = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Letters, or other characters; the superscript two counts with the marks that tokens join it with.
-_RUN = re.compile(f"{SPACE}*[^\\W\\d_²]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_²])+|{SPACE}+")
 _UNKNOWN = -1
 
 
@@ -57,7 +53,6 @@ class Pieces:
         self.id = {t: i for i, t in self.text.items()}
         self.score = {t: read.get_score(i) for t, i in self.id.items()}
         self.spaced_inside = any(SPACE in t.lstrip(SPACE) for t in self.id)
-        self.letters_apart = all(map(_RUN.fullmatch, self.id))
         self.automaton = ahocorasick.Automaton()
         for t, i in self.id.items():
             if self.merged(t) == [t]:  # some tokens are never made by merging
@@ -139,11 +134,7 @@ class _Parts(dict):
         self.pieces = pieces
 
     def __missing__(self, part: str) -> bytes:
-        runs = _RUN.findall(part) if self.pieces.letters_apart else [part]
-        if len(runs) > 1:
-            ids = b"".join(map(self.__getitem__, runs))
-        else:
-            ids = array("i", self.pieces.encode_part(part)).tobytes()
+        ids = np.array(self.pieces.encode_part(part), np.int32).tobytes()
         if len(part) <= 64:
             if len(self) >= MAX_PARTS:
                 self.clear()
