@@ -87,11 +87,13 @@ class Bands:
         Without ``costly``, a key for every segment with two shingles or more,
         and for emptier ones keys together with the next segment. With
         ``costly`` (keys found to be shared by many sets, and the set of each),
-        only the keys of those segments together with their next ones.
+        only the keys of those segments together with their next ones. Keys for
+        two segments are odd, others even: only the even ones can be refined.
         """
         sizes = np.bincount(owner, minlength=n_sets)
         own_band = np.searchsorted(self.low, np.maximum(sizes, 1), "right") - 1
         value, place = mixed(shingles, 11), mixed(shingles, 12)
+        joint = lambda one, following: mixed(one + following * STEPS[0], 14) | np.uint64(1)
         found = []
         for ahead in (0, 1):
             band = own_band + ahead
@@ -110,7 +112,7 @@ class Bands:
             holder = np.repeat(np.arange(n_sets), count)
             number = np.arange(total) - base[holder]
             label = mixed((band[holder] * 2**32 + number).astype(np.uint64), 13)
-            key = mixed(content ^ label)
+            key = mixed(content ^ label) & ~np.uint64(1)
             if costly is None:
                 refine = np.bincount(slot, minlength=total) <= 1
                 found.append((key[~refine], holder[~refine]))
@@ -119,11 +121,11 @@ class Bands:
                 refine = np.isin(mark(key, holder), mark(*costly))
             before = np.where(number == 0, np.arange(total) + count[holder] - 1, np.arange(total) - 1)
             second = np.flatnonzero(refine[before])
-            found.append((mixed(key[before[second]] + key[second] * STEPS[0], 14), holder[second]))
+            found.append((joint(key[before[second]], key[second]), holder[second]))
             less = np.flatnonzero(refine[before[slot]])
             at = slot[less]
-            rest = mixed((content[at] - value[use[less]]) ^ label[at])
-            found.append((mixed(key[before[at]] + rest * STEPS[0], 14), holder[at]))
+            rest = mixed((content[at] - value[use[less]]) ^ label[at]) & ~np.uint64(1)
+            found.append((joint(key[before[at]], rest), holder[at]))
         if not found:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         return np.concatenate([k for k, _ in found]), np.concatenate([h for _, h in found])
@@ -251,11 +253,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = saved(keys.dropDuplicates(["key", "set_id"]).join(first, "set_id")
                     .select("key", "node", "group_rows"), "ngram-keys")
 
-    costly = (members.where(F.col("group_rows") > costly_group).groupBy(F.col("node").alias("id"))
+    # Keys for two segments have no closer ones, so their groups stay at any size.
+    refined = (F.col("group_rows") > costly_group) & (F.col("key").bitwiseAND(F.lit(1)) == 0)
+    costly = (members.where(refined).groupBy(F.col("node").alias("id"))
               .agg(F.collect_list("key").alias("costly")))
     closer = sets_of(costly.select("id")).join(costly, "id").select("id", "shingles", "costly").mapInArrow(
         refine, f"key long, node {id_type}")
-    groups = saved(members.where(F.col("group_rows") <= costly_group).select("key", "node")
+    groups = saved(members.where(~refined).select("key", "node")
                    .unionByName(closer.distinct()), "ngram-groups")
 
     def links(pairs: DataFrame) -> DataFrame:
