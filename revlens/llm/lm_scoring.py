@@ -4,10 +4,16 @@ Two bigram models, one of the target texts and one of all texts, share one
 vocabulary and one smoothing. A document's score is the mean over its words of
 the target model's loss minus the background model's loss: the lower, the more
 it reads like the target texts and unlike the rest.
+
+The models hold every word and bigram of the corpus, so they grow with it and no
+task holds them whole. Texts are taken in chunks. A chunk asks for the counts of
+its distinct words and bigrams, which are dealt out by name into groups; each
+group adds up what all chunks have and answers each of them.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,115 +22,171 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.words import Words, mixed, texts_in
+from revlens.llm.storage import saved
+from revlens.llm.words import STEPS, mixed, texts_in
 
-#: Words that both models know; the others share one place.
-VOCABULARY = 50_000
-#: Bigrams of both models are counted in 2**BIGRAM_BITS places, which bounds the models' size.
-BIGRAM_BITS = 21
+#: Words after which a chunk ends with the text at hand. Larger chunks ask less often for the same bigrams.
+CHUNK_WORDS = 1 << 21
+#: Words of the corpus per group of names: the number of groups grows with the corpus, not their size.
+GROUP_WORDS = 1 << 17
 #: Weight of the word's own frequency against its frequency after the word before.
 SMOOTHING = 20.0
 
 
-def word_ids(w: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its id and the one before; unknown words have the first free id, text starts the second."""
-    names, unknown = w.names(lower=True), len(vocabulary)
-    at = np.minimum(np.searchsorted(vocabulary, names), max(0, unknown - 1))
-    ids = np.where(vocabulary[at] == names, at, unknown) if unknown else np.zeros(len(names), np.int64)
-    before = np.concatenate(([unknown + 1], ids))[:-1] if len(ids) else ids
-    begins = w.word_at[:-1][w.counts > 0]
-    before[begins] = unknown + 1
-    return ids, before
+def _list(values: np.ndarray | pa.Array) -> pa.Array:
+    """One row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
-def bigram_places(ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (mixed((before * 2**32 + ids).astype(np.uint64), 81) >> np.uint64(64 - BIGRAM_BITS)).astype(np.int64)
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, the lowest bytes of all first, so that small ones take little room."""
+    return zlib.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _summed(keys: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
-    """Distinct keys and the sum of each weight."""
-    found, at = np.unique(keys, return_inverse=True)
-    return [found, *[np.bincount(at, x, len(found)).astype(np.int64) for x in weights]]
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.tobytes(), "<i8")
 
 
-def _counts(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """Count keys over whole texts, in all of them and in the target ones.
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack texts into rows of many: their ids, marks and lengths, and their words as places in a list of names."""
+    ids, targets, counts, names = [], [], [], []
 
-    ``keys_of`` gives one key per word, or several rounds of them.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            target, parts = batch.column(1).to_numpy(zero_copy_only=False), []
-            for w in texts_in(batch.column(0)):
-                chosen = np.repeat(target[w.rows.start:w.rows.stop], w.counts)
-                keys = keys_of(w)
-                chosen = np.tile(chosen, len(keys) // max(1, len(chosen)))
-                parts.append(_summed(keys, np.ones(len(keys)), chosen))
-            if parts:
-                found = _summed(*map(np.concatenate, zip(*parts)))
-                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], [name, "n", "n_target"])
+    def row() -> pa.RecordBatch:
+        found, words, many = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+        # Frequent words come first: their places are small numbers.
+        order = np.argsort(-many, kind="stable")
+        place = np.empty(len(found), np.int64)
+        place[order] = np.arange(len(found))
+        lists = [pa.concat_arrays(ids), pa.concat_arrays(targets), np.concatenate(counts), found[order].view(np.int64)]
+        for parts in (ids, targets, counts, names):
+            parts.clear()
+        return pa.RecordBatch.from_arrays([*map(_list, lists), pa.array([_packed(place[words])], pa.binary())],
+                                          ["ids", "targets", "counts", "names", "words"])
 
-    return (docs.select("_text", "_target").mapInArrow(run, f"{name} long, n long, n_target long")
-            .groupBy(name).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+    for batch in batches:
+        for w in texts_in(batch.column(1)):
+            ids.append(batch.column(0).slice(w.rows.start, len(w.rows)))
+            targets.append(batch.column(2).slice(w.rows.start, len(w.rows)))
+            counts.append(w.counts)
+            names.append(w.names(lower=True))
+            if sum(map(len, names)) >= CHUNK_WORDS:
+                yield row()
+    if ids:
+        yield row()
 
 
 @dataclass
-class Model:
-    """Counts of words, of words as contexts, and of bigrams by place."""
+class Terms:
+    """The distinct words, contexts and bigrams of a chunk, in this order.
 
-    words: np.ndarray
-    contexts: np.ndarray
-    bigrams: np.ndarray
+    A context is a word with another one after it, or the start of a text, which
+    comes last.
+    """
 
-    def loss(self, ids: np.ndarray, before: np.ndarray, places: np.ndarray) -> np.ndarray:
-        alone = (self.words[ids] + 1) / (self.words.sum() + len(self.words))
-        context = self.contexts[before]
-        both = np.minimum(self.bigrams[places], context)
-        return -np.log((both + SMOOTHING * alone) / (context + SMOOTHING))
+    keys: np.ndarray    # 64-bit names
+    order: np.ndarray   # sorts the keys by group
+    group: np.ndarray   # the group of each key, in that order
+    before: np.ndarray  # for each bigram its context
+    word: np.ndarray    # and its word
+    bigram: np.ndarray  # the bigram that ends with each word of the chunk
+
+    @classmethod
+    def of(cls, names: np.ndarray, words: np.ndarray, counts: np.ndarray, groups: int) -> Terms:
+        size = len(names) + 1
+        before = np.concatenate(([size - 1], words)).astype(np.int64)[:-1]
+        before[(np.cumsum(counts) - counts)[counts > 0]] = size - 1
+        pairs, bigram = np.unique(before * size + words, return_inverse=True)
+        before, word = np.divmod(pairs, size)
+        contexts = mixed(np.append(names.view(np.uint64), np.uint64(0)), 82)
+        contexts[-1] = mixed(np.zeros(1, np.uint64), 84)[0]
+        alone = mixed(names.view(np.uint64), 83)
+        keys = np.concatenate((alone, contexts, mixed(contexts[before] + alone[word] * STEPS[0], 81)))
+        group = (keys % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        return cls(keys, order, group[order], before, word, bigram)
+
+    def totals(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """How often each term occurs in the chunk, or the sum of its words' weights."""
+        many = np.bincount(self.bigram, weights, len(self.word))
+        n_contexts = (len(self.keys) - len(self.word) + 1) // 2
+        return np.concatenate((np.bincount(self.word, many, n_contexts - 1),
+                               np.bincount(self.before, many, n_contexts), many)).astype(np.int64)
+
+    def losses(self, n: np.ndarray, corpus_words: int, vocabulary: int) -> np.ndarray:
+        """The loss of each word of the chunk, by a model with these counts of the chunk's terms."""
+        n_contexts = (len(self.keys) - len(self.word) + 1) // 2
+        words, contexts, both = np.split(n, [n_contexts - 1, 2 * n_contexts - 1])
+        alone = (words[self.word] + 1) / (corpus_words + vocabulary)
+        return -np.log((both + SMOOTHING * alone) / (contexts[self.before] + SMOOTHING))[self.bigram]
+
+
+def _answers(asked: pa.Table) -> pa.Table:
+    """Add up the counts of one group of names over all chunks, and list them for each chunk as it asked."""
+    keys = [x.values.to_numpy() for x in asked["keys"]]
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(x) for x in keys])[:-1]
+    answers = []
+    for column in ("n", "n_target"):
+        counts = np.concatenate([_unpacked(x.as_py()) for x in asked[column]])
+        totals = np.bincount(at, counts, len(found)).astype(np.int64)
+        answers.append(pa.array([_packed(x) for x in np.split(totals[at], ends)], pa.binary()))
+    return pa.table([asked["chunk"], asked["group"], *answers], ["chunk", "group", "n", "n_target"])
 
 
 def cross_entropy_difference(docs: DataFrame, target: str, id_col: str = "doc_id",
-                             text_col: str = "text", vocabulary_size: int = VOCABULARY) -> DataFrame:
+                             text_col: str = "text") -> DataFrame:
     """Losses per word of each document under both models, and their difference.
 
     ``target`` names a boolean column that marks the target texts; null is
-    false. The vocabulary is the most frequent words of all texts, A-Z as a-z.
+    false. The vocabulary is all words of all texts, A-Z as a-z; words and
+    bigrams are told apart by 64-bit names.
     Returns ``id, n_words, target_loss, background_loss, difference`` (in nats)
     with a row per input row. Null and empty texts have no words and losses of 0.
     """
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                         F.coalesce(F.col(target), F.lit(False)).alias("_target"))
-    frequent = (_counts(texts, lambda w: w.names(lower=True), "word")
-                .orderBy(F.desc("n"), "word").limit(vocabulary_size).select("word").toArrow())
-    vocabulary = np.sort(frequent.column(0).to_numpy().view(np.uint64))
-    size = len(vocabulary) + 2
-
-    # Words, contexts and bigrams are counted together, each kind in its own range of places.
-    def places_of(w: Words) -> np.ndarray:
-        ids, before = word_ids(w, vocabulary)
-        return np.concatenate((ids, size + before, 2 * size + bigram_places(ids, before)))
-
-    counted = _counts(texts, places_of, "place").select(
-        F.col("place").cast("int"), F.col("n").cast("float"), F.col("n_target").cast("float")).toArrow()
-    models = []
-    for column in ("n_target", "n"):
-        counts = np.zeros(2 * size + 2**BIGRAM_BITS, np.float32)
-        counts[counted.column("place").to_numpy()] = counted.column(column).to_numpy()
-        models.append(Model(*np.split(counts, [size, 2 * size])))
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, models))
-
-    def run_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, both = sent.value
+    id_type = texts.schema["_id"].dataType.simpleString()
+    chunks = saved(texts.mapInArrow(
+        _chunks, f"ids array<{id_type}>, targets array<boolean>, counts array<long>, names array<long>, words binary")
+        .withColumn("chunk", F.monotonically_increasing_id()), "lm-chunks")
+
+    per_text = chunks.select(F.explode(F.arrays_zip("counts", "targets")).alias("t"))
+    n_words, n_target = (int(x or 0) for x in per_text.agg(
+        F.sum("t.counts"), F.sum(F.when(F.col("t.targets"), F.col("t.counts")))).first())
+    vocabulary = chunks.select(F.explode("names").alias("name")).distinct().count()
+    groups = 1 + n_words // GROUP_WORDS
+
+    def terms_of(chunk: pa.RecordBatch | pa.Table, k: int = 0) -> Terms:
+        names, counts = (chunk[c][k].values.to_numpy() for c in ("names", "counts"))
+        return Terms.of(names, _unpacked(chunk["words"][k].as_py()), counts, groups)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in texts_in(batch.column(1)):
-                ids, before = word_ids(w, known)
-                places, many = bigram_places(ids, before), np.maximum(w.counts, 1)
-                losses = [np.bincount(w.text_of, m.loss(ids, before, places), len(w.rows)) / many for m in both]
+            for k in range(len(batch)):
+                terms = terms_of(batch, k)
+                chosen = np.repeat(batch["targets"][k].values.to_numpy(zero_copy_only=False),
+                                   batch["counts"][k].values.to_numpy())
+                starts = np.flatnonzero(np.diff(terms.group, prepend=-1))
+                ends = pa.array(np.append(starts, len(terms.group)).astype(np.int32))
+                keys = pa.ListArray.from_arrays(ends, pa.array(terms.keys[terms.order].view(np.int64)))
+                counts = [pa.array([_packed(x) for x in np.split(n[terms.order], starts[1:])], pa.binary())
+                          for n in (terms.totals(), terms.totals(chosen))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(w.rows.start, len(w.rows)), pa.array(w.counts),
-                     *map(pa.array, losses), pa.array(losses[0] - losses[1])],
-                    [id_col, "n_words", "target_loss", "background_loss", "difference"])
-
-    id_type = texts.schema["_id"].dataType.simpleString()
-    return texts.select("_id", "_text").mapInArrow(
-        run_scores, f"`{id_col}` {id_type}, n_words long, target_loss double, background_loss double, difference double")
+                    [pa.array(np.full(len(starts), batch["chunk"][k].as_py())), pa.array(terms.group[starts]), keys, *counts],
+                    ["chunk", "group", "keys", "n", "n_target"])
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        terms, counts = terms_of(chunk), chunk["counts"][0].values.to_numpy()
+        answers, text_of, losses = answers.sort_by("group"), np.repeat(np.arange(len(counts)), counts), []
+        for column, total in (("n_target", n_target), ("n", n_words)):
+            n = np.empty(len(terms.keys), np.int64)
+            n[terms.order] = np.concatenate([_unpacked(x.as_py()) for x in answers[column]])
+            losses.append(np.bincount(text_of, terms.losses(n, total, vocabulary), len(counts)) / np.maximum(counts, 1))
+        return pa.table([chunk["ids"][0].values, counts, *losses, losses[0] - losses[1]],
+                        [id_col, "n_words", "target_loss", "background_loss", "difference"])
+
+    answers = (chunks.select("chunk", "targets", "counts", "words", "names")
+               .mapInArrow(ask, "chunk long, group long, keys array<long>, n binary, n_target binary")
+               .groupBy("group").applyInArrow(_answers, "chunk long, group long, n binary, n_target binary"))
+    return chunks.drop("targets").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, f"`{id_col}` {id_type}, n_words long, target_loss double, background_loss double, difference double")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,30 @@ def test_scores_tell_good_from_bad(spark, odd_docs, no_docs):
     for table, many in ((odd_docs, len(ODD_ROWS)), (no_docs, 0)):
         assert classify_quality(table).count() == many
         assert cross_entropy_difference(table.withColumn("good", F.lit(None).cast("boolean")), "good").count() == many
+
+
+def plain_losses(texts, chosen):
+    """Loss per word of each text under a bigram model of the chosen ones, from plain counts."""
+    vocabulary = {w for t in texts for w in t}
+    alone, contexts, both = Counter(), Counter(), Counter()
+    for t in (t for t, c in zip(texts, chosen) if c):
+        alone.update(t)
+        contexts.update([None, *t][:-1])
+        both.update(zip([None, *t], t))
+    size = alone.total() + len(vocabulary)
+    share = lambda w: 20 * (alone[w] + 1) / size
+    return [-sum(math.log((both[v, w] + share(w)) / (contexts[v] + 20)) for v, w in zip([None, *t], t)) / max(1, len(t))
+            for t in texts]
+
+
+def test_losses_rest_on_exact_counts_of_all_words(spark):
+    # More words than a fixed vocabulary would hold, most of them rare.
+    rng = random.Random(6)
+    texts = [[f"w{int(10 ** (6 * rng.random() ** 0.3))}" for _ in range(600)] for _ in range(300)] + [[], ["w1"]]
+    assert len({w for t in texts for w in t}) > 60_000
+    docs = documents(spark, [" ".join(t) for t in texts]).withColumn("good", F.col("doc_id") % 3 == 0)
+    got = sorted(cross_entropy_difference(docs, "good").collect())
+    target, background = plain_losses(texts, [i % 3 == 0 for i in range(302)]), plain_losses(texts, [True] * 302)
+    assert [r.n_words for r in got] == [len(t) for t in texts]
+    assert [r.target_loss for r in got] == pytest.approx(target)
+    assert [r.background_loss for r in got] == pytest.approx(background)
