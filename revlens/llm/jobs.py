@@ -17,7 +17,9 @@ from revlens.llm import (
     piece_encoding,
     quality_classifier,
     quality_rules,
+    source_divergence,
     substring_dedup,
+    token_counts,
     toxicity,
     warc,
 )
@@ -106,3 +108,18 @@ def mixing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents").select("doc_id", "text", "lang")
     described = saved(mixing.describe_texts(docs).drop("text"), "letters")
     return mixing.mix_to_targets(described, described, LANGUAGE_TARGETS).drop("letters", "lang")
+
+
+def source_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the vocabularies of each language's sources lie apart, and the terms that set each one apart."""
+    return source_divergence.source_divergence(table(spark, base_dir, "documents"))
+
+
+#: Tokens that a training example can hold.
+TOKEN_LIMIT = 512
+
+
+def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for one training example."""
+    return token_counts.count_tokens(table(spark, base_dir, "documents")).withColumn(
+        "over_limit", F.col("n_tokens") > TOKEN_LIMIT)

@@ -92,8 +92,11 @@ class Words:
         return total[at[1:]] - total[at[:-1]]
 
 
-def texts_in(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Split a text column into runs of whole texts and find their words; null counts as empty."""
+def texts_in(column: pa.Array, chunk_bytes: int = CHUNK_BYTES, apart: np.ndarray = SPACE) -> Iterator[Words]:
+    """Split a text column into runs of whole texts and find their words; null counts as empty.
+
+    ``apart`` marks the bytes that stand between words.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -103,13 +106,13 @@ def texts_in(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, "right")) - 1)
         at = offsets[first:last + 1] - offsets[first]
-        yield _words(range(first, last), data[offsets[first]:offsets[last]], at)
+        yield _words(range(first, last), data[offsets[first]:offsets[last]], at, apart)
         first = last
 
 
-def _words(rows: range, data: np.ndarray, at: np.ndarray) -> Words:
+def _words(rows: range, data: np.ndarray, at: np.ndarray, apart: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(apart[data], out=inside[1:-1])
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     # A word also ends where its text ends and another begins.
     starts[at] |= inside[1:][at]
