@@ -18,6 +18,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -77,20 +78,21 @@ class Pieces:
         if len(self.pairs) >= MAX_PAIRS:
             self.pairs.clear()
         one, two = self.text[a], self.text[b]
-        known = self.pairs[a << 32 | b] = self.merged(one + two) == [one, two]
+        known = self.pairs[a * len(self.bytes) + b] = self.merged(one + two) == [one, two]
         return known
 
     def encode_part(self, text: str) -> list[int]:
-        last, lengths, pairs = [_UNKNOWN] * len(text), [1] * len(text), self.pairs
+        last, lengths, known, many = [_UNKNOWN] * len(text), [1] * len(text), self.pairs.get, len(self.bytes)
         found = -1
         for end, (token, length) in self.automaton.iter(text):
             if end == found:
                 continue
             if length <= end and (before := last[end - length]) != _UNKNOWN:
-                fits = pairs.get(before << 32 | token)
+                fits = known(before * many + token)
                 if not (self.compatible(before, token) if fits is None else fits):
                     continue
-            last[end], lengths[end] = token, length
+            last[end] = token
+            lengths[end] = length
             found = end
         ids, end = [], len(text) - 1
         while end >= 0:
@@ -108,11 +110,9 @@ class Pieces:
             return b""
         if self.spaced_inside:
             return self.parts[SPACE + text.replace(" ", SPACE)]
-        words = text.split(" ")
-        if "" in words or SPACE in text:
+        parts = text.split(" ")
+        if "" in parts or SPACE in text:
             parts = _PART.findall(SPACE + text.replace(" ", SPACE))
-        else:
-            parts = [SPACE + w for w in words]
         return b"".join(map(self.parts.__getitem__, parts))
 
     def decode(self, ids: list[int]) -> str:
@@ -127,14 +127,14 @@ codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
 class _Parts(dict):
-    """Encoded parts of texts by their text, filled on demand."""
+    """Encoded parts of texts by their text, filled on demand. A single space before a part may be left out."""
 
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.pieces.encode_part(part), np.int32).tobytes()
+        ids = array("i", self.pieces.encode_part(part if part[0] == SPACE else SPACE + part)).tobytes()
         if len(part) <= 64:
             if len(self) >= MAX_PARTS:
                 self.clear()

@@ -23,6 +23,8 @@ from revlens.llm.words import SPACE, Words, mixed, texts_in
 #: Documents that the linear scorer is trained on, at most.
 MAX_TRAINING = 10_000
 FEATURES = 1024
+#: Texts whose features are computed at once: bytes of text, and number of texts.
+CHUNK = {"chunk_bytes": 1 << 18, "chunk_rows": 500}
 VOTERS = ("symbols", "capitals", "repeats", "stutter", "lines", "variety", "prose")
 
 _UPPER, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
@@ -134,7 +136,7 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def run_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in texts_in(batch.column(1)):
+            for w in texts_in(batch.column(1), **CHUNK):
                 rows = [x.tobytes() for x in features(w)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(w.rows.start, len(w.rows)), pa.array(rows, pa.binary())], ["_id", "x"])
@@ -156,7 +158,7 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def run_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in texts_in(batch.column(columns.index(text_col))):
+            for w in texts_in(batch.column(columns.index(text_col)), **CHUNK):
                 score = 1 / (1 + np.exp(-(features(w) @ weights[:-1] + weights[-1]).astype(float)))
                 part = batch.slice(w.rows.start, len(w.rows))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score), pa.array(score >= keep_from)],

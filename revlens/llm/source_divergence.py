@@ -27,7 +27,7 @@ UNIT = 1_000_000_000
 PRIOR = 5
 #: Text that is sorted at once, and numbers in a block of shares that is compared at once.
 CHUNK_BYTES = 1 << 22
-BLOCK_NUMBERS = 1 << 20
+BLOCK_NUMBERS = 1 << 17
 
 _APART = np.ones(256, bool)
 _APART[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False

@@ -43,10 +43,11 @@ _powers: list[np.ndarray] = []
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base modulo 2**64, and their inverses."""
     if not _powers or len(_powers[0]) < n:
-        size = max(n, 2 * CHUNK_BYTES)
-        steps = np.full((2, size), [[BASE], [pow(BASE, -1, 2**64)]], np.uint64)
-        steps[:, 0] = 1
-        _powers[:] = np.cumprod(steps, axis=1, dtype=np.uint64)
+        _powers.clear()
+        for step in (BASE, pow(BASE, -1, 2**64)):
+            steps = np.full(n + n // 16, step, np.uint64)
+            steps[0] = 1
+            _powers.append(np.cumprod(steps, out=steps))
     return _powers[0][:n], _powers[1][:n]
 
 
@@ -92,10 +93,12 @@ class Words:
         return total[at[1:]] - total[at[:-1]]
 
 
-def texts_in(column: pa.Array, chunk_bytes: int = CHUNK_BYTES, apart: np.ndarray = SPACE) -> Iterator[Words]:
+def texts_in(column: pa.Array, chunk_bytes: int = CHUNK_BYTES, apart: np.ndarray = SPACE,
+             chunk_rows: int | None = None) -> Iterator[Words]:
     """Split a text column into runs of whole texts and find their words; null counts as empty.
 
-    ``apart`` marks the bytes that stand between words.
+    ``apart`` marks the bytes that stand between words. ``chunk_rows`` bounds the
+    texts of a run, for callers that hold much for each text.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -105,6 +108,7 @@ def texts_in(column: pa.Array, chunk_bytes: int = CHUNK_BYTES, apart: np.ndarray
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk_bytes, "right")) - 1)
+        last = min(last, first + (chunk_rows or last))
         at = offsets[first:last + 1] - offsets[first]
         yield _words(range(first, last), data[offsets[first]:offsets[last]], at, apart)
         first = last
