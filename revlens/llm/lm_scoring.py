@@ -28,7 +28,7 @@ from revlens.llm.words import STEPS, mixed, texts_in
 #: Words after which a chunk ends with the text at hand. Larger chunks ask less often for the same bigrams.
 CHUNK_WORDS = 1 << 21
 #: Words of the corpus per group of names: the number of groups grows with the corpus, not their size.
-GROUP_WORDS = 1 << 17
+GROUP_WORDS = 1 << 20
 #: Weight of the word's own frequency against its frequency after the word before.
 SMOOTHING = 20.0
 
@@ -47,6 +47,21 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.tobytes(), "<i8")
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Rising names as the steps between them, in as few bytes a step as the longest one takes."""
+    steps = np.diff(keys, prepend=keys[:1])
+    width = max(1, -(-int(steps.max()).bit_length() // 8))
+    shown = np.ascontiguousarray(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+    return keys[:1].astype("<u8").tobytes() + bytes([width]) + shown.tobytes()
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    shown = np.frombuffer(data, np.uint8, offset=9).reshape(-1, data[8])
+    steps = np.zeros((len(shown), 8), np.uint8)
+    steps[:, :data[8]] = shown
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64) + np.frombuffer(data, "<u8", 1)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack texts into rows of many: their ids, marks and lengths, and their words as places in a list of names."""
     ids, targets, counts, names = [], [], [], []
@@ -84,8 +99,8 @@ class Terms:
     """
 
     keys: np.ndarray    # 64-bit names
-    order: np.ndarray   # sorts the keys by group
-    group: np.ndarray   # the group of each key, in that order
+    order: np.ndarray   # sorts the keys
+    group: np.ndarray   # the group of each key, in that order: a group holds a range of names
     before: np.ndarray  # for each bigram its context
     word: np.ndarray    # and its word
     bigram: np.ndarray  # the bigram that ends with each word of the chunk
@@ -101,9 +116,9 @@ class Terms:
         contexts[-1] = mixed(np.zeros(1, np.uint64), 84)[0]
         alone = mixed(names.view(np.uint64), 83)
         keys = np.concatenate((alone, contexts, mixed(contexts[before] + alone[word] * STEPS[0], 81)))
-        group = (keys % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        return cls(keys, order, group[order], before, word, bigram)
+        order = np.argsort(keys)
+        group = ((keys[order] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        return cls(keys, order, group, before, word, bigram)
 
     def totals(self, weights: np.ndarray | None = None) -> np.ndarray:
         """How often each term occurs in the chunk, or the sum of its words' weights."""
@@ -122,7 +137,7 @@ class Terms:
 
 def _answers(asked: pa.Table) -> pa.Table:
     """Add up the counts of one group of names over all chunks, and list them for each chunk as it asked."""
-    keys = [x.values.to_numpy() for x in asked["keys"]]
+    keys = [_unpacked_keys(x.as_py()) for x in asked["keys"]]
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
     ends = np.cumsum([len(x) for x in keys])[:-1]
     answers = []
@@ -167,8 +182,7 @@ def cross_entropy_difference(docs: DataFrame, target: str, id_col: str = "doc_id
                 chosen = np.repeat(batch["targets"][k].values.to_numpy(zero_copy_only=False),
                                    batch["counts"][k].values.to_numpy())
                 starts = np.flatnonzero(np.diff(terms.group, prepend=-1))
-                ends = pa.array(np.append(starts, len(terms.group)).astype(np.int32))
-                keys = pa.ListArray.from_arrays(ends, pa.array(terms.keys[terms.order].view(np.int64)))
+                keys = pa.array(map(_packed_keys, np.split(terms.keys[terms.order], starts[1:])), pa.binary())
                 counts = [pa.array([_packed(x) for x in np.split(n[terms.order], starts[1:])], pa.binary())
                           for n in (terms.totals(), terms.totals(chosen))]
                 yield pa.RecordBatch.from_arrays(
@@ -186,7 +200,7 @@ def cross_entropy_difference(docs: DataFrame, target: str, id_col: str = "doc_id
                         [id_col, "n_words", "target_loss", "background_loss", "difference"])
 
     answers = (chunks.select("chunk", "targets", "counts", "words", "names")
-               .mapInArrow(ask, "chunk long, group long, keys array<long>, n binary, n_target binary")
+               .mapInArrow(ask, "chunk long, group long, keys binary, n binary, n_target binary")
                .groupBy("group").applyInArrow(_answers, "chunk long, group long, n binary, n_target binary"))
     return chunks.drop("targets").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, f"`{id_col}` {id_type}, n_words long, target_loss double, background_loss double, difference double")

@@ -18,8 +18,7 @@ sets would differ in H + 1 shingles at least.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,8 @@ from revlens.operators.components import component_labels
 #: Sets that may share a segment's subset before it counts as costly. This
 #: moves work between two exact ways to meet; results don't depend on it.
 COSTLY_GROUP = 50
+#: Members at which a set of similar groups meets in one turn.
+PIVOTS = 4
 
 
 def shingle_sets(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +151,6 @@ def _sketches(shingles: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(base, bits.sum()) // 64, pa.int32()), pa.array(longs))
 
 
-def _marks(shingles: np.ndarray, owner: np.ndarray, n: int) -> list[pa.Array]:
-    """The same kind of sketch with 256 bits for any set, as columns m0 to m3."""
-    bit = (mixed(shingles, 23) >> np.uint64(56)).astype(np.int64)
-    odd = (np.bincount(owner * 256 + bit, minlength=n * 256) & 1).astype(np.uint8)
-    return [pa.array(np.ascontiguousarray(x)) for x in np.packbits(odd).view(np.int64).reshape(n, 4).T]
-
-
 def _sketch_distance(a: str, b: str) -> Column:
     """In how many bits two sketches differ, the longer one folded to the length of the other."""
     def folded(x: str, y: str) -> Column:
@@ -198,8 +192,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    marks = [f"m{k}" for k in range(4)]
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in texts_in(batch.column(1)):
@@ -207,8 +199,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 shingles, owner = shingle_sets(w, words)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(w.rows.start, n), pa.array(np.bincount(owner, minlength=n)),
-                     pa.array(_set_ids(shingles, owner, n)), _sketches(shingles, owner, n), *_marks(shingles, owner, n)],
-                    ["id", "n_shingles", "set_id", "sketch", *marks])
+                     pa.array(_set_ids(shingles, owner, n)), _sketches(shingles, owner, n)],
+                    ["id", "n_shingles", "set_id", "sketch"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,8 +237,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return with_ids(texts, ids).mapInArrow(collect, f"id {id_type}, shingles array<long>")
 
     nodes = saved(texts.mapInArrow(
-        describe, f"id {id_type}, n_shingles long, set_id long, sketch array<long>, "
-        + ", ".join(m + " long" for m in marks)), "ngram-nodes")
+        describe, f"id {id_type}, n_shingles long, set_id long, sketch array<long>"), "ngram-nodes")
     # Equal sets stand under the smallest id that has them.
     first = nodes.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("node"))
     keys = _per_group(texts.select("text").mapInArrow(place, "key long, set_id long"))
@@ -261,6 +252,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         refine, f"key long, node {id_type}")
     groups = saved(members.where(~refined).select("key", "node")
                    .unionByName(closer.distinct()), "ngram-groups")
+    n_members = groups.count()
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough: first by sketches, then by whole sets."""
@@ -279,28 +271,37 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return close.join(left, "a").join(right, "b").where(
             (100 + percent) * shared >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
 
-    # Each group first meets at its smallest document. That joins most copies;
-    # what it leaves apart is then compared with the rest of its group.
-    heads = groups.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    stars = saved(links(groups.join(heads, "key").where("node > a").select("a", F.col("node").alias("b"))),
-                  "ngram-links")
-    joined = component_labels(stars)
-    placed = groups.join(joined.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
-    main = placed.groupBy("key").agg(F.min_by("label", "node").alias("main"), F.min("node").alias("head"),
-                                     F.min("label").alias("low"), F.max("label").alias("high"))
-    traits = nodes.dropna(subset=["id"]).join(first, "set_id").where("id = node").dropDuplicates(["node", "set_id"]).select(
-        "node", F.col("n_shingles").alias("n"), *marks)
-    open_groups = saved(placed.join(main.where("low < high").select("key", "main", "head"), "key").join(traits, "node"),
-                        "ngram-open")
-    apart = open_groups.where("label <> main")
-    differ = reduce(add, [F.bit_count(F.col(f"x.{m}").bitwiseXOR(F.col(f"y.{m}"))) for m in marks])
-    across = apart.alias("x").join(
-        open_groups.where("node <> head").alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
-        & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))))
+    # Groups first meet at a few of their members. Each time, that joins most of
+    # what is similar, so that few pairs are left for comparing all with all.
+    sizes = nodes.dropna(subset=["id"]).join(first, "set_id").where("id = node").dropDuplicates(["node", "set_id"]).select(
+        "node", F.col("n_shingles").alias("n"), "sketch")
+    found, labels, pairs_before = None, None, None
+    for turn in count():
+        placed = groups.withColumn("label", F.col("node")) if labels is None else groups.join(
+            labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        chance = F.xxhash64("node", F.pmod("key", F.lit(PIVOTS)), F.lit(turn))
+        pivots = placed.groupBy("key").agg(F.min_by("node", chance).alias("pivot"), F.min_by("label", chance).alias("main"),
+                                           F.min("label").alias("low"), F.max("label").alias("high"))
+        open_groups = saved(placed.join(pivots.where("low < high").drop("low", "high"), "key"), "ngram-open")
+        apart = F.col("label") != F.col("main")
+        pairs = open_groups.groupBy("key").agg((F.count_if(apart) * F.count(F.lit(1))).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        if pairs_before is not None and (pairs <= n_members or 4 * pairs > pairs_before):
+            break
+        pairs_before = pairs
+        more = saved(links(open_groups.where(apart).select(
+            F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))), "ngram-links")
+        found = more if found is None else found.unionByName(more)
+        labels = component_labels(found)
+
+    rest = open_groups.where("node <> pivot").join(sizes, "node").withColumn("apart", apart)
+    total = F.col("x.n") + F.col("y.n")
+    across = rest.where("apart").alias("x").join(
+        rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+        & (~F.col("y.apart") | (F.col("x.node") < F.col("y.node")))
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        & ((100 + percent) * _sketch_distance("x.sketch", "y.sketch") <= (100 - percent) * total))
     more = links(across.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
-    labels = component_labels(stars.unionByName(more))
+    labels = component_labels(found.unionByName(more))
     parts = first.join(labels.withColumnRenamed("id", "node"), "node", "left").select(
         "set_id", F.coalesce("label", "node").alias("label"))
     return nodes.join(parts, "set_id", "left").select(

@@ -105,6 +105,8 @@ def fit_scorer(x: np.ndarray, good: np.ndarray, rounds: int = 300, penalty: floa
     """Weights of a logistic regression on soft labels; the last one is the constant."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     weights, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
+    if not len(x):
+        return weights
     # Both classes weigh alike, however rare one is.
     balance = np.where(good > 0.5, 0.5 / max((good > 0.5).mean(), 1e-6), 0.5 / max((good <= 0.5).mean(), 1e-6))
     for _ in range(rounds):
