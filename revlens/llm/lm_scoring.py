@@ -92,10 +92,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Terms:
-    """The distinct words, contexts and bigrams of a chunk, in this order.
+    """The distinct words of a chunk, the start of a text, and the distinct bigrams, in this order.
 
-    A context is a word with another one after it, or the start of a text, which
-    comes last.
+    A bigram is a word and its context: the word before it, or the start of its text.
     """
 
     keys: np.ndarray    # 64-bit names
@@ -112,25 +111,25 @@ class Terms:
         before[(np.cumsum(counts) - counts)[counts > 0]] = size - 1
         pairs, bigram = np.unique(before * size + words, return_inverse=True)
         before, word = np.divmod(pairs, size)
-        contexts = mixed(np.append(names.view(np.uint64), np.uint64(0)), 82)
-        contexts[-1] = mixed(np.zeros(1, np.uint64), 84)[0]
-        alone = mixed(names.view(np.uint64), 83)
-        keys = np.concatenate((alone, contexts, mixed(contexts[before] + alone[word] * STEPS[0], 81)))
+        alone = mixed(np.append(names.view(np.uint64), np.uint64(0)), 83)
+        alone[-1] = mixed(np.zeros(1, np.uint64), 84)[0]
+        keys = np.concatenate((alone, mixed(mixed(alone, 82)[before] + alone[word] * STEPS[0], 81)))
         order = np.argsort(keys)
         group = ((keys[order] >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
         return cls(keys, order, group, before, word, bigram)
 
     def totals(self, weights: np.ndarray | None = None) -> np.ndarray:
-        """How often each term occurs in the chunk, or the sum of its words' weights."""
+        """How often each term occurs in the chunk, or the sum of its words' weights; and how often it ends a text."""
         many = np.bincount(self.bigram, weights, len(self.word))
-        n_contexts = (len(self.keys) - len(self.word) + 1) // 2
-        return np.concatenate((np.bincount(self.word, many, n_contexts - 1),
-                               np.bincount(self.before, many, n_contexts), many)).astype(np.int64)
+        n_contexts = len(self.keys) - len(self.word)
+        words, contexts = (np.bincount(x, many, n_contexts) for x in (self.word, self.before))
+        words[-1:] = contexts[-1:]
+        return np.stack((np.append(words, many), np.append(words - contexts, np.zeros(len(many))))).astype(np.int64)
 
     def losses(self, n: np.ndarray, corpus_words: int, vocabulary: int) -> np.ndarray:
-        """The loss of each word of the chunk, by a model with these counts of the chunk's terms."""
-        n_contexts = (len(self.keys) - len(self.word) + 1) // 2
-        words, contexts, both = np.split(n, [n_contexts - 1, 2 * n_contexts - 1])
+        """The loss of each word of the chunk, by a model with these totals of the chunk's terms."""
+        words, both = np.split(n[0], [len(self.keys) - len(self.word)])
+        contexts = words - n[1][:len(words)]
         alone = (words[self.word] + 1) / (corpus_words + vocabulary)
         return -np.log((both + SMOOTHING * alone) / (contexts[self.before] + SMOOTHING))[self.bigram]
 
@@ -142,9 +141,9 @@ def _answers(asked: pa.Table) -> pa.Table:
     ends = np.cumsum([len(x) for x in keys])[:-1]
     answers = []
     for column in ("n", "n_target"):
-        counts = np.concatenate([_unpacked(x.as_py()) for x in asked[column]])
-        totals = np.bincount(at, counts, len(found)).astype(np.int64)
-        answers.append(pa.array([_packed(x) for x in np.split(totals[at], ends)], pa.binary()))
+        counts = np.concatenate([_unpacked(x.as_py()).reshape(2, -1) for x in asked[column]], axis=1)
+        totals = np.stack([np.bincount(at, x, len(found)) for x in counts]).astype(np.int64)
+        answers.append(pa.array([_packed(x.ravel()) for x in np.split(totals[:, at], ends, axis=1)], pa.binary()))
     return pa.table([asked["chunk"], asked["group"], *answers], ["chunk", "group", "n", "n_target"])
 
 
@@ -183,7 +182,7 @@ def cross_entropy_difference(docs: DataFrame, target: str, id_col: str = "doc_id
                                    batch["counts"][k].values.to_numpy())
                 starts = np.flatnonzero(np.diff(terms.group, prepend=-1))
                 keys = pa.array(map(_packed_keys, np.split(terms.keys[terms.order], starts[1:])), pa.binary())
-                counts = [pa.array([_packed(x) for x in np.split(n[terms.order], starts[1:])], pa.binary())
+                counts = [pa.array([_packed(x.ravel()) for x in np.split(n[:, terms.order], starts[1:], axis=1)], pa.binary())
                           for n in (terms.totals(), terms.totals(chosen))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(starts), batch["chunk"][k].as_py())), pa.array(terms.group[starts]), keys, *counts],
@@ -193,8 +192,8 @@ def cross_entropy_difference(docs: DataFrame, target: str, id_col: str = "doc_id
         terms, counts = terms_of(chunk), chunk["counts"][0].values.to_numpy()
         answers, text_of, losses = answers.sort_by("group"), np.repeat(np.arange(len(counts)), counts), []
         for column, total in (("n_target", n_target), ("n", n_words)):
-            n = np.empty(len(terms.keys), np.int64)
-            n[terms.order] = np.concatenate([_unpacked(x.as_py()) for x in answers[column]])
+            n = np.empty((2, len(terms.keys)), np.int64)
+            n[:, terms.order] = np.concatenate([_unpacked(x.as_py()).reshape(2, -1) for x in answers[column]], axis=1)
             losses.append(np.bincount(text_of, terms.losses(n, total, vocabulary), len(counts)) / np.maximum(counts, 1))
         return pa.table([chunk["ids"][0].values, counts, *losses, losses[0] - losses[1]],
                         [id_col, "n_words", "target_loss", "background_loss", "difference"])
