@@ -252,7 +252,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         refine, f"key long, node {id_type}")
     groups = saved(members.where(~refined).select("key", "node")
                    .unionByName(closer.distinct()), "ngram-groups")
-    n_members = groups.count()
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough: first by sketches, then by whole sets."""
@@ -272,10 +271,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             (100 + percent) * shared >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b")
 
     # Groups first meet at a few of their members. Each time, that joins most of
-    # what is similar, so that few pairs are left for comparing all with all.
+    # what is similar. Once a turn finds few links, what is still apart is compared
+    # with the rest of its groups.
     sizes = nodes.dropna(subset=["id"]).join(first, "set_id").where("id = node").dropDuplicates(["node", "set_id"]).select(
         "node", F.col("n_shingles").alias("n"), "sketch")
-    found, labels, pairs_before = None, None, None
+    found, labels, most = None, None, 0
     for turn in count():
         placed = groups.withColumn("label", F.col("node")) if labels is None else groups.join(
             labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -284,12 +284,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                                            F.min("label").alias("low"), F.max("label").alias("high"))
         open_groups = saved(placed.join(pivots.where("low < high").drop("low", "high"), "key"), "ngram-open")
         apart = F.col("label") != F.col("main")
-        pairs = open_groups.groupBy("key").agg((F.count_if(apart) * F.count(F.lit(1))).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
-        if pairs_before is not None and (pairs <= n_members or 4 * pairs > pairs_before):
+        if most and 10 * n_links <= most:
             break
-        pairs_before = pairs
         more = saved(links(open_groups.where(apart).select(
             F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))), "ngram-links")
+        n_links = more.count()
+        most = max(most, n_links, 1)
         found = more if found is None else found.unionByName(more)
         labels = component_labels(found)
 
