@@ -293,7 +293,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         found = more if found is None else found.unionByName(more)
         labels = component_labels(found)
 
-    rest = open_groups.where("node <> pivot").join(sizes, "node").withColumn("apart", apart)
+    rest = open_groups.join(sizes, "node").withColumn("apart", apart)
     total = F.col("x.n") + F.col("y.n")
     across = rest.where("apart").alias("x").join(
         rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
