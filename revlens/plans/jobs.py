@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import approx, cities, graph, ingest, lines, quality, reviews, sentiment
+from revlens.operators import (
+    approx, cities, copies, graph, ingest, lines, quality, recommend, reviews, sentiment, star_model,
+)
 from revlens.plans.tables import Tables
+from revlens.session import scratch_path
 from revlens.sources.raw import BUSINESS_COLUMNS, data_rows_without, drop_header_rows, table_path
 
 # Text options of the legacy tokenization, kept for comparison with earlier
@@ -403,6 +406,33 @@ def friend_co_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.friend_co_reviews(t.review_facts, t.friendships)
 
 
+def friend_suggestions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the users who share most friends with them and aren't friends yet."""
+    return recommend.friend_suggestions(Tables(spark, base_dir).friendships, k)
+
+
+def business_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the businesses that their friends reviewed most positively, saved as a table."""
+    t = Tables(spark, base_dir)
+    polarity = sentiment.review_polarity(t.reviews, t.lexicon, t.stopwords)
+    path = scratch_path(spark, "business-recommendations")
+    recommend.business_recommendations(polarity, t.friendships, k).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def predict_business_stars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed stars of every reviewed business next to those that its review texts suggest."""
+    t = Tables(spark, base_dir)
+    return star_model.predict_business_stars(t.reviews, t.businesses)
+
+
+def copied_reviews(spark: SparkSession, base_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Reviews that largely repeat an earlier review's text, with that review."""
+    t = Tables(spark, base_dir)
+    tokens = sentiment.review_tokens(t.reviews, t.stopwords, keep=("review_id", "reviewed_at"))
+    return copies.copied_reviews(tokens, min_similarity)
+
+
 def friendship_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of the undirected friendship graph."""
     return graph.connected_components(spark, Tables(spark, base_dir).friendships)

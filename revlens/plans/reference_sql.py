@@ -447,8 +447,10 @@ FROM lines, (VALUES ('a'), ('b')) n(needle) GROUP BY needle"""
 STREAMING_DEGREES = _with(EDGES, DEGREES) + """
 SELECT direction, user_id, degree FROM deg"""
 
+STREAMING_CLEAN_REVIEWS = LOAD_REVIEWS + """
+WHERE text IS NOT NULL AND reviewed_at IS NOT NULL"""
+
 # A stream's final result over the whole table equals the batch job's.
-STREAMING_CLEAN_REVIEWS = LOAD_REVIEWS
 STREAMING_REVIEWS_PER_YEAR = REVIEWS_PER_YEAR
 STREAMING_BUSINESS_SENTIMENT = BUSINESS_SENTIMENT_SCORES
 STREAMING_TOP_BUSINESSES_BY_SENTIMENT = TOP_BUSINESSES_BY_SENTIMENT
@@ -529,3 +531,23 @@ agg AS (SELECT business_id, count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS
 SELECT a.business_id, l.stars, CAST(a.n AS BIGINT) AS n_reviews,
   CASE WHEN a.n >= 2 AND a.vx > 0 THEN a.cxy / a.vx END AS polarity_slope
 FROM agg a JOIN listed l USING (business_id) WHERE l.stars IS NOT NULL"""
+
+FRIENDS = """friends AS (
+  SELECT src_user_id AS u, dst_user_id AS f FROM edges WHERE src_user_id <> dst_user_id
+  UNION SELECT dst_user_id, src_user_id FROM edges WHERE src_user_id <> dst_user_id)"""
+
+FRIEND_SUGGESTIONS = _with(EDGES, FRIENDS) + """
+SELECT user_id, suggested_user_id, n_common_friends, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_common_friends DESC, suggested_user_id) AS rank
+  FROM (SELECT a.u AS user_id, b.u AS suggested_user_id, count(*) AS n_common_friends
+        FROM friends a JOIN friends b ON a.f = b.f AND a.u <> b.u GROUP BY ALL) c
+  WHERE NOT EXISTS (FROM friends x WHERE x.u = user_id AND x.f = suggested_user_id)) r
+WHERE rank <= 10"""
+
+BUSINESS_RECOMMENDATIONS = SENTIMENT.rstrip() + ",\n" + EDGES + ",\n" + FRIENDS + """
+SELECT user_id, business_id, score, n_friends, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, business_id) AS rank
+  FROM (SELECT u AS user_id, business_id, CAST(sum(polarity) AS BIGINT) AS score, count(DISTINCT f) AS n_friends
+        FROM friends JOIN pol ON pol.user_id = f GROUP BY ALL) c
+  WHERE score > 0 AND NOT EXISTS (FROM pol x WHERE x.user_id = c.user_id AND x.business_id = c.business_id)) r
+WHERE rank <= 10"""

@@ -52,11 +52,16 @@ def test_clean_reviews_and_quarantine(spark):
                                      ("r4", "u", "b", "Z", None)])
     src = tempfile.mkdtemp(prefix="revlens-src-")
     out = tempfile.mkdtemp(prefix="revlens-out-")
-    _write_parts(raw, src, 2)
-    sj.run_clean_reviews(spark, src, "*.parquet", f"{out}/clean", f"{out}/q", f"{out}/cp")
+    rows = raw.collect()
+    # The second run starts from the checkpoint of the first.
+    for name, part in (("a", rows[:3]), ("b", rows[3:])):
+        _write_file(part, raw.columns, f"{src}/{name}.parquet")
+        sj.run_clean_reviews(spark, src, "*.parquet", f"{out}/clean", f"{out}/q", f"{out}/cp")
     clean = io.read_appended(spark, f"{out}/clean", sj.CLEAN_SCHEMA)
     quarantined = io.read_appended(spark, f"{out}/q", sj.QUARANTINE_SCHEMA)
-    assert normalize(clean.collect()) == normalize(ingest.load_reviews(raw).collect())
+    assert normalize(clean.collect()) == normalize(
+        ingest.load_reviews(raw).where("text IS NOT NULL AND reviewed_at IS NOT NULL").collect())
+    assert clean.count() + quarantined.count() == ingest.load_reviews(raw).count()
     assert sorted((r["review_id"], r["reason"]) for r in quarantined.collect()) == [
         ("r2", "body"), ("r3", "date"), ("r4", "body,date")]
 
