@@ -32,6 +32,8 @@ from revlens.operators.components import component_labels
 #: Sets that may share a segment's subset before it counts as costly. This
 #: moves work between two exact ways to meet; results don't depend on it.
 COSTLY_GROUP = 50
+#: Text whose keys are made at once: a text has up to some hundred keys.
+CHUNK_BYTES = 1 << 19
 #: Members at which a set of similar groups meets in one turn.
 PIVOTS = 4
 
@@ -137,12 +139,12 @@ def _set_ids(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sketches(shingles: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
-    """Parity sketches of one to two bits a shingle.
+    """Parity sketches of one to two bits a shingle, and 1024 bits at least.
 
     A bit tells whether an odd number of shingles falls on it, so sketches
     differ in at most as many bits as the sets differ in shingles.
     """
-    sizes = np.maximum(np.bincount(owner, minlength=n), 64)
+    sizes = np.maximum(np.bincount(owner, minlength=n), 1024)
     bits = 2 ** np.ceil(np.log2(sizes)).astype(np.int64)
     base = np.cumsum(bits) - bits
     at = base[owner] + (mixed(shingles, 22) & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
@@ -204,7 +206,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in texts_in(batch.column(0)):
+            for w in texts_in(batch.column(0), CHUNK_BYTES):
                 shingles, owner = shingle_sets(w, words)
                 ids = _set_ids(shingles, owner, len(w.rows))
                 # Copies that lie together place their set once.
