@@ -138,7 +138,7 @@ def review_polarity(reviews: DataFrame, lexicon: DataFrame, stopwords: DataFrame
     return score_tokens(tokens, lexicon)
 
 
-def _listed(words: Sequence[str]) -> str:
+def sql_words(words: Sequence[str]) -> str:
     """Words as SQL strings; ``IN`` over many of them is a hash set."""
     return ", ".join("'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'" for w in words)
 
@@ -152,8 +152,8 @@ def score_tokens(tokenized: DataFrame, lexicon: DataFrame) -> DataFrame:
         terms.setdefault(row["score"], []).append(row["term"])
     every, points = "''", "0"
     if terms:
-        every = _listed([t for same in terms.values() for t in same])
-        points = "CASE " + " ".join(f"WHEN t IN ({_listed(same)}) THEN {n}" for n, same in terms.items()) + " END"
+        every = sql_words([t for same in terms.values() for t in same])
+        points = "CASE " + " ".join(f"WHEN t IN ({sql_words(same)}) THEN {n}" for n, same in terms.items()) + " END"
     found = tokenized.withColumn("_found", F.expr(f"filter(tokens, t -> t IN ({every}))"))
     scored = F.expr(f"aggregate(_found, 0L, (total, t) -> total + CAST({points} AS BIGINT))")
     size = lambda c: F.coalesce(F.size(c), F.lit(0)).cast("long")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import (
-    approx, cities, copies, graph, ingest, lines, quality, recommend, reviews, sentiment, star_model,
+    approx, bursts, cities, copies, graph, ingest, lines, phrases, quality, recommend, reviews, sentiment, star_model,
 )
 from revlens.plans.tables import Tables
 from revlens.session import scratch_path
@@ -327,6 +327,20 @@ def reviewer_sessions(spark: SparkSession, base_dir: str, gap_days: float = 7.0)
     return sentiment.reviewer_sessions(pol, gap_days)
 
 
+def review_bursts(spark: SparkSession, base_dir: str, min_reviews: int = 3, factor: float = 3) -> DataFrame:
+    """Spans in which a business gets far more reviews than usual; repeated rows count once."""
+    t = Tables(spark, base_dir)
+    marked = t.reviews.withColumn("text_md5", F.md5("text"))
+    scored = sentiment.review_polarity(marked, t.lexicon, t.stopwords, carry=("reviewed_at", "text_md5"))
+    return bursts.review_bursts(scored.drop("n_tokens", "n_matched").distinct(), min_reviews, factor)
+
+
+def phrase_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polarity of every review row by lexicon terms of one or more words."""
+    t = Tables(spark, base_dir)
+    return phrases.phrase_sentiment(t.reviews, t.lexicon, t.stopwords)
+
+
 def edited_review_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Polarity of the first and the last version of reviews edited later."""
     t = Tables(spark, base_dir)

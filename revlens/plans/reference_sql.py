@@ -522,6 +522,34 @@ SELECT user_id, min(reviewed_at) AS session_start, max(reviewed_at) AS session_e
   CAST(count(*) AS BIGINT) AS n_reviews, avg(polarity) AS mean_polarity
 FROM numbered GROUP BY user_id, session"""
 
+STREAMING_REVIEWER_SESSIONS = REVIEWER_SESSIONS
+
+REVIEW_BURSTS = SENTIMENT + """,
+once AS (
+  SELECT tok.business_id, tok.user_id, tok.reviewed_at, epoch_us(tok.reviewed_at) AS us,
+    any_value(polarity) AS polarity
+  FROM tok JOIN pol USING (rid) WHERE tok.reviewed_at IS NOT NULL
+  GROUP BY tok.review_id, tok.user_id, tok.business_id, tok.text, tok.reviewed_at),
+counted AS (
+  SELECT business_id, us,
+    count(*) OVER (PARTITION BY business_id ORDER BY us
+                   RANGE BETWEEN 604799999999 PRECEDING AND CURRENT ROW) AS in_week,
+    count(*) OVER (PARTITION BY business_id ORDER BY us
+                   RANGE BETWEEN 32054399999999 PRECEDING AND 604800000000 PRECEDING) AS before
+  FROM once),
+busy AS (SELECT DISTINCT business_id, us FROM counted WHERE in_week >= 3 AND 52 * in_week >= 3 * before),
+steps AS (
+  SELECT *, coalesce(us - lag(us) OVER (PARTITION BY business_id ORDER BY us) >= 604800000000, false) AS apart
+  FROM busy),
+bursts AS (
+  SELECT business_id, burst, min(us) - 604800000000 AS after, max(us) AS until
+  FROM (SELECT *, count_if(apart) OVER (PARTITION BY business_id ORDER BY us) AS burst FROM steps)
+  GROUP BY business_id, burst)
+SELECT b.business_id, min(reviewed_at) AS burst_start, max(reviewed_at) AS burst_end,
+  CAST(count(*) AS BIGINT) AS n_reviews, count(DISTINCT user_id) AS n_reviewers, avg(polarity) AS mean_polarity
+FROM bursts b JOIN once o ON o.business_id = b.business_id AND o.us > after AND o.us <= until
+GROUP BY b.business_id, burst"""
+
 BUSINESS_RATING_DRIFT = SENTIMENT.rstrip() + ",\n" + BUSINESS_ROWS + """,
 pts AS (SELECT business_id, epoch_us(reviewed_at) / (365.25 * 86400000000) AS x,
                CAST(polarity AS DOUBLE) AS y
