@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import (
-    approx, bursts, cities, copies, graph, ingest, lines, phrases, quality, recommend, reviews, sentiment, star_model,
+    approx, bursts, cities, communities, copies, graph, ingest, lines, phrases, quality, recommend, reviews,
+    sentiment, star_model,
 )
 from revlens.plans.tables import Tables
 from revlens.session import scratch_path
@@ -365,6 +366,11 @@ def in_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.in_degrees(Tables(spark, base_dir).friendships)
 
 
+def friend_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users with many friendships inside and few to other groups."""
+    return communities.friend_communities(Tables(spark, base_dir).friendships)
+
+
 def top_degree_users(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k users with the highest out-degree and the k with the highest in-degree."""
     return graph.top_degree_users(Tables(spark, base_dir).friendships, k)
