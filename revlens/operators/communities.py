@@ -25,20 +25,24 @@ def _settle(arcs: DataFrame, nodes: DataFrame, total: int) -> tuple[DataFrame, f
     the one at the start.
     """
     current = nodes.withColumn("own", F.col("u"))
+    arcs = arcs.join(nodes.select("u", "weight"), "u").checkpoint()
     best, highest, first, idle, turn = current, None, None, 0, 0
     while True:
-        links = arcs.join(current.select(F.col("u").alias("v"), F.col("own").alias("c")), "v").select("u", "c", "w")
-        options = (links.unionByName(current.select("u", F.col("own").alias("c"), F.lit(0).cast("long").alias("w")))
-                   .groupBy("u", "c").agg(F.sum("w").alias("w")))
+        # Each node's own community is an option too, also without friends there.
+        home = F.struct("weight", "inside", "own")
+        links = arcs.join(current.select(F.col("u").alias("v"), F.col("own").alias("c")), "v").select(
+            "u", "c", "w", F.col("weight"), F.lit(None).alias("home"))
+        stay = current.select("u", F.col("own").alias("c"), F.lit(0).cast("long").alias("w"), "weight", home.alias("home"))
+        options = links.unionByName(stay).groupBy("u", "c").agg(
+            F.sum("w").alias("w"), F.max("weight").alias("weight"), F.max("home").alias("home"))
         sizes = current.groupBy(F.col("own").alias("c")).agg(F.sum("weight").alias("size"))
-        at_home = F.col("c") == F.col("own")
-        others = F.col("size") - F.when(at_home, F.col("weight")).otherwise(0)
+        others = F.col("size") - F.when(F.col("home").isNotNull(), F.col("weight")).otherwise(0)
         gain = F.col("w") * F.lit(float(total)) - F.col("weight").cast("double") * others
-        chosen = (options.join(sizes, "c").join(current, "u").withColumn("gain", gain)
-                  .groupBy("u", "weight", "inside", "own").agg(
+        chosen = (options.join(sizes, "c").withColumn("gain", gain).groupBy("u").agg(
                       F.min(F.struct((-F.col("gain")).alias("loss"), "c")).alias("to"),
-                      F.max(F.when(at_home, F.struct("gain", "w", "size"))).alias("home"))
-                  .withColumn("gains", -F.col("to.loss") > F.col("home.gain")))
+                      F.max(F.when(F.col("home").isNotNull(), F.struct("gain", "w", "size", "home.weight", "home.inside", "home.own"))).alias("home"))
+                  .select("u", "to", "home", "home.weight", "home.inside", "home.own",
+                          (-F.col("to.loss") > F.col("home.gain")).alias("gains")))
         seen = Observation()
         step = chosen.observe(
             seen, F.count_if("gains").alias("movers"), F.sum(F.col("home.w") + F.col("inside")).alias("inside"),
