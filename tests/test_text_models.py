@@ -56,3 +56,17 @@ def test_copied_reviews_are_true_and_nearly_all_found(spark):
     got = copied_reviews(df).collect()
     assert len(got) == len({r.review_id for r in got}) >= 0.95 * len(true) > 50
     assert all((r.source_review_id, round(r.similarity, 9)) in true[r.review_id] for r in got)
+
+
+def test_common_phrases_of_earlier_reviews_hide_no_copy(spark):
+    rng = random.Random(10)
+    day = lambda k: dt.datetime(2010, 1, 1) + dt.timedelta(days=k)
+    rows = []
+    for n in range(8):
+        text = [f"t{n}w{k}" for k in range(20)]
+        # Made-up earlier reviews that each share one phrase with the text and nothing else.
+        rows += [(f"e{n}.{k}.{i}", day(i), text[k:k + 3] + [f"x{rng.randrange(10**9)}" for _ in range(20)]) for k in range(18) for i in range(6)]
+        rows += [(f"source{n}", day(100), text), (f"copy{n}", day(200), text[:-1] + ["end"])]
+    df = spark.createDataFrame(rows, "review_id string, reviewed_at timestamp, tokens array<string>")
+    got = {(r.review_id, r.source_review_id) for r in copied_reviews(df).collect()}
+    assert got == {(f"copy{n}", f"source{n}") for n in range(8)}
