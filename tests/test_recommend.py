@@ -70,3 +70,15 @@ def test_no_edges(spark):
     none = spark.createDataFrame([], "src_user_id string, dst_user_id string")
     polarity = spark.createDataFrame([("u", "b", 1)], "user_id string, business_id string, polarity long")
     assert friend_suggestions(none).collect() == business_recommendations(polarity, none).collect() == []
+
+
+def _plan(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_recommended_businesses_are_summed_within_tasks(spark, capsys):
+    """What every friend reviewed, row by row, is never sent between tasks."""
+    polarity = spark.createDataFrame([("v", "b", 1)], "user_id string, business_id string, polarity long")
+    df = spark.createDataFrame([("u", "v")], "src_user_id string, dst_user_id string")
+    assert "FlatMapCoGroups" in _plan(business_recommendations(polarity, df), capsys)
