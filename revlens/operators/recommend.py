@@ -8,14 +8,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from revlens.operators.common import top_k_per_group
 from revlens.session import ensure_checkpoint_dir
 
-#: Friends from which a user counts as a hub. Two-step paths are walked through
-#: all other users only, so their number grows with the number of friendships.
-HUB_FRIENDS = 1000
 #: Rows of a table for each task that combines it. Users and items are both divided,
 #: so the number of parts of either grows with the root of the rows only.
 ROWS_PER_TASK = 200_000
@@ -92,47 +88,19 @@ def _best_offers(friends: DataFrame, offers: DataFrame, k: int, rows_per_task: i
     return top_k_per_group(best, ["user"], k, [F.desc("score"), F.col("item")])
 
 
-def friend_suggestions(edges: DataFrame, k: int = 10, hub_friends: int = HUB_FRIENDS) -> DataFrame:
+def friend_suggestions(edges: DataFrame, k: int = 10, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``user_id, suggested_user_id, n_common_friends, rank``: the ``k`` users
-    that share most friends with a user and aren't friends yet, ties by id.
-
-    A hub's friends all have it in common, so their pairs are never listed.
-    Users are grouped by the hubs they know. For each such group, other users are
-    ranked by hubs in common, and a user looks at the first places only: as many
-    as it has friends, who don't count, and ``k`` more. Users met through
-    anyone else get their hubs in common added.
-    """
-    friends = friends_of(edges)
-    degrees = friends.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_friends"))
-    is_hub = degrees.select(F.col("user_id").alias("friend_id"), (F.col("n_friends") >= hub_friends).alias("is_hub"))
-    marked = friends.join(is_hub, "friend_id")
-
-    hubs = marked.where("is_hub").groupBy("user_id").agg(F.array_sort(F.collect_list("friend_id")).alias("hubs"))
-    through = marked.where("NOT is_hub")
-    met = (through.join(through.select(F.col("user_id").alias("suggested_user_id"), "friend_id"), "friend_id")
-           .where("user_id <> suggested_user_id").groupBy("user_id", "suggested_user_id").agg(F.count(F.lit(1)).alias("n")))
-    theirs = hubs.select(F.col("user_id").alias("suggested_user_id"), F.col("hubs").alias("their_hubs"))
-    shared = F.coalesce(F.size(F.array_intersect("hubs", "their_hubs")), F.lit(0))
-    met = met.join(hubs, "user_id", "left").join(theirs, "suggested_user_id", "left").select(
-        "user_id", "suggested_user_id", (F.col("n") + F.when(F.col("hubs").isNotNull() & F.col("their_hubs").isNotNull(), shared)
-                                         .otherwise(0)).alias("n"))
-
-    looking = hubs.join(degrees, "user_id").withColumn("places", F.col("n_friends") + k + 1)
-    groups = looking.groupBy("hubs").agg(F.max("places").alias("places"))
-    members = hubs.withColumn("place", F.row_number().over(Window.partitionBy("hubs").orderBy("user_id")))
-    by_hub = groups.select("*", F.explode("hubs").alias("hub"))
-    alike = (by_hub.join(by_hub.select("hub", F.col("hubs").alias("their_hubs")), "hub")
-             .groupBy("hubs", "their_hubs").agg(F.count(F.lit(1)).alias("n"), F.max("places").alias("places")))
-    listed = (alike.join(members.select(F.col("hubs").alias("their_hubs"), F.col("user_id").alias("suggested_user_id"), "place"), "their_hubs")
-              .where(F.col("place") <= F.col("places")).select("hubs", "suggested_user_id", "n"))
-    ranked = listed.withColumn("place", F.row_number().over(Window.partitionBy("hubs").orderBy(F.desc("n"), "suggested_user_id")))
-    seen = (looking.join(ranked, "hubs").where((F.col("place") <= F.col("places")) & (F.col("user_id") != F.col("suggested_user_id")))
-            .select("user_id", "suggested_user_id", "n"))
-
-    known = friends.withColumnRenamed("friend_id", "suggested_user_id")
-    candidates = (met.unionByName(seen).groupBy("user_id", "suggested_user_id").agg(F.max("n").cast("long").alias("n_common_friends"))
-                  .join(known, ["user_id", "suggested_user_id"], "left_anti"))
-    return top_k_per_group(candidates, ["user_id"], k, [F.desc("n_common_friends"), F.col("suggested_user_id")])
+    that share most friends with a user and aren't friends yet, ties by id."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = friends_of(edges)
+    users = _numbered(pairs.select("user_id"), "user")
+    friends = _friends_by_number(pairs, users)
+    # Users offer their friends, and themselves, so that nobody is suggested to themselves.
+    offers = (friends.select(F.col("user").alias("friend"), F.col("friend").alias("item"))
+              .unionByName(users.select(F.col("user").alias("friend"), F.col("user").alias("item"))).withColumn("value", F.lit(1).cast("long")))
+    suggested = users.select(F.col("user_id").alias("suggested_user_id"), F.col("user").alias("item"))
+    return (_best_offers(friends, offers, k, rows_per_task).join(users, "user").join(suggested, "item")
+            .select("user_id", "suggested_user_id", F.col("score").alias("n_common_friends"), "rank"))
 
 
 def _friends_by_number(pairs: DataFrame, users: DataFrame) -> DataFrame:

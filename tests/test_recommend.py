@@ -82,3 +82,9 @@ def test_recommended_businesses_are_summed_within_tasks(spark, capsys):
     polarity = spark.createDataFrame([("v", "b", 1)], "user_id string, business_id string, polarity long")
     df = spark.createDataFrame([("u", "v")], "src_user_id string, dst_user_id string")
     assert "FlatMapCoGroups" in _plan(business_recommendations(polarity, df), capsys)
+
+
+def test_common_friends_are_counted_within_tasks(spark, capsys):
+    """Pairs of users with a common friend, one for each such friend, are never sent between tasks."""
+    df = spark.createDataFrame([("u", "v"), ("v", "w")], "src_user_id string, dst_user_id string")
+    assert "FlatMapCoGroups" in _plan(friend_suggestions(df), capsys)
