@@ -96,3 +96,16 @@ def test_any_k_ranks_alike(spark):
     for k in (30, 120_000):
         top = top_k(df, k, order).collect()
         assert [(r[0], r[2]) for r in top] == [(i, n + 1) for n, i in enumerate(expected[:k])]
+
+
+def test_keywords_read_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def words(text):
+        read.add(1)
+        return text.split()
+
+    texts = spark.createDataFrame([("a", "x x y"), ("b", "y z"), ("b", "z")], "business_id string, text string")
+    tokenized = texts.select("business_id", F.udf(words, "array<string>")("text").alias("tokens"))
+    got = {(r.business_id, r.token, r.n_uses) for r in sentiment.business_keywords(tokenized).collect()}
+    assert got == {("a", "x", 2), ("b", "z", 2)} and read.value == 3
