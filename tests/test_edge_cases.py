@@ -109,3 +109,12 @@ def test_keywords_read_each_text_once(spark):
     tokenized = texts.select("business_id", F.udf(words, "array<string>")("text").alias("tokens"))
     got = {(r.business_id, r.token, r.n_uses) for r in sentiment.business_keywords(tokenized).collect()}
     assert got == {("a", "x", 2), ("b", "z", 2)} and read.value == 3
+
+
+def test_keywords_of_unnamed_businesses(spark):
+    rows = [(None, ["x", "y"]), ("a", ["x", "x", "z"]), ("b", ["z"]), ("c", ["w"]), ("d", []), ("e", None)]
+    tokenized = spark.createDataFrame(rows, "business_id string, tokens array<string>")
+    # Three named businesses have tokens; a row without a name still counts as a user of its tokens.
+    got = {(r.business_id, r.token, r.n_uses, r.n_businesses, r.weight) for r in sentiment.business_keywords(tokenized).collect()}
+    assert got == {(None, "x", 1, 2, 0.405465), (None, "y", 1, 1, 1.098612), ("a", "x", 2, 2, 0.81093),
+                   ("a", "z", 1, 2, 0.405465), ("b", "z", 1, 2, 0.405465), ("c", "w", 1, 1, 1.098612)}

@@ -43,3 +43,9 @@ def test_direction_top_k_limits_each_task(spark):
     df = jobs.top_degree_users(spark, data_dir("sf0.01"))
     df.collect()
     assert "WindowGroupLimit" in plan(df)
+
+
+def test_keywords_read_word_uses_once_after_counting(spark):
+    df = jobs.business_keywords(spark, data_dir("sf0.001"))
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert len([line for line in lines if "Relation" in line and "n_uses" in line]) == 1
