@@ -79,18 +79,30 @@ def review_quality_report(raw: DataFrame, raw_businesses: DataFrame,
     return counts.crossJoin(repeats).crossJoin(n_ids).crossJoin(unlisted)
 
 
-def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def checked_reviews(raw: DataFrame) -> DataFrame:
+    """Every non-header review row, cleaned, with the ``reason`` to quarantine it:
+    'body', 'date', 'body,date' or, for a clean row, none (empty).
+
+    Clean rows hold no raw body and date and quarantined rows no cleaned ones, so
+    rows that are stored for :func:`quarantine_split` take no more room than raw ones.
+    """
+    reason = F.concat_ws(",", F.when(F.col("text").isNull(), F.lit("body")),
+                         F.when(F.col("reviewed_at").isNull(), F.lit("date")))
+    checked = _cleaned(raw.filter(~is_header_row(REVIEW_COLUMNS))).withColumn("reason", reason)
+    is_clean = F.col("reason") == ""
+    return checked.select("review_id", "user_id", "business_id", "reason",
+                          *[F.when(~is_clean, F.col(c)).alias(c) for c in ("review_text", "review_date")],
+                          *[F.when(is_clean, F.col(c)).alias(c) for c in ("text", "reviewed_at")])
+
+
+def quarantine_split(raw: DataFrame, checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split non-header review rows into ``(clean, quarantined)``.
 
     A row is quarantined when its body is undecodable or its date unusable;
     it keeps its five raw columns and gets ``reason`` ('body', 'date' or
-    'body,date'). Every other row goes to the clean table, cleaned.
+    'body,date'). Every other row goes to the clean table, cleaned. Each table
+    decodes all bodies, unless ``checked`` are the stored :func:`checked_reviews` of ``raw``.
     """
-    cleaned = _cleaned(raw.filter(~is_header_row(REVIEW_COLUMNS)))
-    bad_body, bad_date = F.col("text").isNull(), F.col("reviewed_at").isNull()
-    reason = F.concat_ws(",", F.when(bad_body, F.lit("body")), F.when(bad_date, F.lit("date")))
-    quarantined = cleaned.filter(bad_body | bad_date).select(*REVIEW_COLUMNS,
-                                                             reason.alias("reason"))
-    clean = cleaned.filter(~bad_body & ~bad_date).select(
-        "review_id", "user_id", "business_id", "text", "reviewed_at")
-    return clean, quarantined
+    rows = checked_reviews(raw) if checked is None else checked
+    clean = rows.filter("reason = ''").select("review_id", "user_id", "business_id", "text", "reviewed_at")
+    return clean, rows.filter("reason != ''").select(*REVIEW_COLUMNS, "reason")

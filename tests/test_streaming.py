@@ -7,10 +7,12 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import fixtures as fx
 from compare import normalize
-from revlens.operators import graph, ingest, reviews, sentiment
+from revlens.operators import graph, ingest, quality, reviews, sentiment
+from revlens.sources.raw import REVIEW_COLUMNS
 from revlens.streaming import io
 from revlens.streaming import jobs as sj
 from revlens.streaming import sessions
@@ -68,6 +70,29 @@ def test_clean_reviews_and_quarantine(spark):
         ("r2", "body"), ("r3", "date"), ("r4", "body,date")]
 
 
+def test_clean_reviews_decodes_each_body_once(spark, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def decode(body):
+        decoded.add(1)
+        return None if body == "Z" else body
+
+    monkeypatch.setattr(quality, "decode_clean_base64", lambda body, cleaned: F.udf(decode)(body))
+    # Made-up rows: a repeated review, missing ids and bodies, and bodies and dates that can't be read.
+    rows = [("r1", "u", "b", "good", "1"), ("r1", "u", "b", "good", "1"), ("r2", None, None, "", "2"), ("r3", "u", "b", None, "3"),
+            (None, "u", "b", "Z", "4"), ("r5", "u", None, "Z", None), ("r6", "u", "b", "fine", "x"), ("r6", "u", "b", "fine", "x")]
+    src, out = tempfile.mkdtemp(prefix="revlens-src-"), tempfile.mkdtemp(prefix="revlens-out-")
+    _write_file(rows, REVIEW_COLUMNS, f"{src}/a.parquet")
+    sj.run_clean_reviews(spark, src, "*.parquet", f"{out}/clean", f"{out}/q", f"{out}/cp")
+    assert decoded.value == len(rows)
+    clean = io.read_appended(spark, f"{out}/clean", sj.CLEAN_SCHEMA).collect()
+    assert sorted((r.review_id, r.user_id, r.text, r.reviewed_at.second) for r in clean) == [
+        ("r1", "u", "good", 1), ("r1", "u", "good", 1), ("r2", None, "", 2)]
+    quarantined = [tuple(r) for r in io.read_appended(spark, f"{out}/q", sj.QUARANTINE_SCHEMA).collect()]
+    reasons = ["body", "body", "body,date", "date", "date"]
+    assert sorted(quarantined, key=str) == sorted([(*row, why) for row, why in zip(rows[3:], reasons)], key=str)
+
+
 def test_degrees_restart(spark):
     raw = fx.raw_edges(spark, fx.EDGES * 2, header_at=(0, 3))
     src = tempfile.mkdtemp(prefix="revlens-src-")
