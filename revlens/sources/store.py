merge_review_exports: move review texts less often

Symptom: merge_review_exports sent every text through several shuffles a merge: to compare versions, to pick the newest and to write the buckets. The first export was stored and read back twice though there was nothing to compare it with.
Evidence: On 253,336 reviews (0.10 GB) the two merges shuffled 680 MB and read 1,510,352 rows.
Fix: The first export goes straight into the store. Later ones are compared by time, and texts are read for this only in buckets where reviews of equal time leave it open. Old and new versions then meet in the shuffle that deals rows into buckets, so the second one is gone.
Effect: at 1 GB of input CPU 629 -> 538 s, shuffle 6.88 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.31 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 139 -> 105 MB; at 6 GB of input CPU 2201 -> 1924 s, shuffle 41.27 -> 19.29 GB, spill 0.00 -> 0.00 GB, read 38.67 -> 25.91 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 555 -> 556 s, shuffle 6.81 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 4.28 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 139 -> 105 MB.

@@ -25,10 +25,14 @@ _LIST_SCHEMA = "merge long, bucket int, folder string"
 BUCKETS = 256
 
 
-def latest_versions(reviews: DataFrame) -> DataFrame:
-    """One row per review_id: the version with the latest time, ties by text, user and business."""
-    newest = reviews.groupBy("review_id").agg(F.max(F.struct(*VERSION)).alias("v"))
-    return newest.select("review_id", *[F.col(f"v.{c}").alias(c) for c in COLUMNS[1:]])
+def latest_versions(reviews: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per review_id: the version with the latest time, ties by text, user and business.
+
+    ``within`` names columns that all versions of a review share, such as the one
+    by which the rows are already partitioned; they are kept.
+    """
+    newest = reviews.groupBy(*within, "review_id").agg(F.max(F.struct(*VERSION)).alias("v"))
+    return newest.select(*within, "review_id", *[F.col(f"v.{c}").alias(c) for c in COLUMNS[1:]])
 
 
 def _published(spark: SparkSession, path: str) -> list:
@@ -55,6 +59,26 @@ def current_reviews(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, [b for b in _published(spark, path) if b.folder]).select(*COLUMNS)
 
 
+def _changed_buckets(incoming: DataFrame, stored: DataFrame) -> set[int]:
+    """Buckets in which an incoming review is new or newer than its stored version.
+
+    Times settle most buckets. Texts are read only for buckets in which reviews
+    of equal time are all that could have changed.
+    """
+    version = lambda side, columns: F.struct(*[F.col(f"{side}.{c}") for c in columns])
+    newer = lambda columns: F.col("s.bucket").isNull() | (version("i", columns) > version("s", columns))
+    both = incoming.alias("i").join(stored.alias("s"), "review_id", "left")
+    by_time = both.groupBy(F.col("i.bucket").alias("bucket")).agg(
+        F.bool_or(newer(VERSION[:1])).alias("changed"),
+        F.bool_or(F.col("i.reviewed_at").eqNullSafe(F.col("s.reviewed_at"))).alias("tied")).collect()
+    changed = {r.bucket for r in by_time if r.changed}
+    tied = [r.bucket for r in by_time if r.tied and not r.changed]
+    if tied:
+        rest = both.where(F.col("i.bucket").isin(tied) & F.col("s.bucket").isin(tied) & newer(VERSION))
+        changed |= {r.bucket for r in rest.select(F.col("i.bucket").alias("bucket")).distinct().collect()}
+    return changed
+
+
 def merge_export(raw: DataFrame, path: str, buckets: int = BUCKETS) -> int:
     """Merge raw review rows into the store at ``path`` and return how many buckets changed.
 
@@ -68,26 +92,28 @@ def merge_export(raw: DataFrame, path: str, buckets: int = BUCKETS) -> int:
     many = len(before) or buckets
     incoming = latest_versions(load_reviews(raw)).withColumn(
         "bucket", F.pmod(F.xxhash64("review_id"), F.lit(many)).cast("int"))
-    # Written once, since both the comparison and the merge read it.
-    incoming.write.parquet(f"{path}/incoming/{folder}")
-    incoming = spark.read.schema(incoming.schema).parquet(f"{path}/incoming/{folder}")
-
-    stored = _read(spark, path, [b for b in before if b.folder])
-    version = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in VERSION])
-    newer = incoming.alias("i").join(stored.alias("s"), "review_id", "left").where(
-        F.col("s.bucket").isNull() | (version("i") > version("s")))
-    changed = {r.bucket for r in newer.select(F.col("i.bucket").alias("bucket")).distinct().collect()}
-    if before and not changed:
+    filled = [b for b in before if b.folder]
+    if filled:
+        # Written once, since both the comparison and the merge read it.
+        incoming.write.parquet(f"{path}/incoming/{folder}")
+        incoming = spark.read.schema(incoming.schema).parquet(f"{path}/incoming/{folder}")
+        changed = _changed_buckets(incoming, _read(spark, path, filled))
+        if not changed:
+            return 0
+        touched = _read(spark, path, [b for b in filled if b.bucket in changed])
+        versions = touched.unionByName(incoming.where(F.col("bucket").isin(changed)))
+        # At most two versions of a review are left, so they can meet where their bucket is written.
+        merged = latest_versions(versions.repartition("bucket"), within=("bucket",))
+    else:
+        merged = incoming.repartition("bucket")
+    merged.write.partitionBy("bucket").parquet(f"{path}/rows/merge={folder}")
+    files = spark.read.schema(f"{_SCHEMA}, bucket int").parquet(f"{path}/rows/merge={folder}").inputFiles()
+    written = {int(f.rpartition("/bucket=")[2].partition("/")[0]) for f in files}
+    if before and not written:
         return 0
 
-    touched = [b for b in before if b.folder and b.bucket in changed]
-    merged = latest_versions(_read(spark, path, touched).select(*COLUMNS).unionByName(
-        incoming.where(F.col("bucket").isin(changed)).select(*COLUMNS)))
-    bucket = F.pmod(F.xxhash64("review_id"), F.lit(many)).cast("int")
-    merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/rows/merge={folder}")
-
     old = {b.bucket: b.folder for b in before}
-    listed = [(before[0].merge + 1 if before else 1, k, folder if k in changed else old.get(k))
+    listed = [(before[0].merge + 1 if before else 1, k, folder if k in written else old.get(k))
               for k in range(many)]
     spark.createDataFrame(listed, _LIST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/merges")
-    return len(changed)
+    return len(written)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -74,8 +75,25 @@ def test_a_merge_is_unseen_until_it_is_published(spark, folder, monkeypatch):
 
 
 def test_no_reviews(spark, folder):
-    merge_export(fx.raw_review_rows(spark, [REVIEW_COLUMNS]), folder, buckets=2)
-    assert current_reviews(spark, folder).collect() == []
+    none = fx.raw_review_rows(spark, [REVIEW_COLUMNS])
+    assert merge_export(none, folder, buckets=2) == merge_export(none, folder) == 0
+    assert current_reviews(spark, folder).collect() == [] and len(_published(spark, folder)) == 2
+    assert merge_export(fx.raw_review_rows(spark, [("r1", "u", "b", None, "1")]), folder) == 1
+    assert current_reviews(spark, folder).count() == 1
+
+
+def test_first_merge_writes_the_export_once(spark, folder):
+    merge_export(fx.raw_review_rows(spark, _versions()), folder, buckets=4)
+    assert sorted(os.listdir(folder)) == ["merges", "rows"]
+
+
+@pytest.mark.parametrize("time", ["5", None])
+def test_versions_of_equal_time(spark, folder, time):
+    merge = lambda text, user, at=time: merge_export(fx.raw_review_rows(spark, [("r1", user, "b", text, at)]), folder, buckets=2)
+    # "Z" can't be decoded, so its text is null and lowest.
+    assert [merge("Z", "u"), merge(fx.b64("a"), "u"), merge("Z", "w"), merge(fx.b64("a"), "u"), merge(fx.b64("a"), "v")] == [1, 1, 0, 0, 1]
+    assert [(r.text, r.user_id) for r in current_reviews(spark, folder).collect()] == [("a", "v")]
+    assert [merge(fx.b64("z"), "z", None if time else "1"), merge(fx.b64("b"), "a", "6")] == [0 if time else 1, 1]
 
 
 def test_exports_keep_every_value(spark, tmp_path):
